@@ -35,8 +35,14 @@ def system_prompt_text(vocabulary: LabelVocabulary, head: str = SYSTEM_HEAD, tai
 def with_narrative(df: DataFrame, out: str = "narrative",
                    fields: Sequence[tuple[str, str]] = NARRATIVE_FIELDS,
                    head: str = NARRATIVE_HEAD, tail: str = NARRATIVE_TAIL,
-                   absent: str = ABSENT_TEXT, missing: str = MISSING_TEXT) -> DataFrame:
-    """Add the user turn: lead sentence, one aligned ``caption: value`` line per field, question."""
+                   absent: str = ABSENT_TEXT, missing: str = MISSING_TEXT,
+                   present_col: str | None = None) -> DataFrame:
+    """Add the user turn: lead sentence, one aligned ``caption: value`` line per field, question.
+
+    ``present_col`` names an ``array<string>`` column of the columns each row's
+    source file had (rows from CSV exports with differing headers); a field outside
+    it prints ``absent``.
+    """
     staged = df
     parts: list[Column] = [F.lit(head)]
     temp = []
@@ -44,7 +50,10 @@ def with_narrative(df: DataFrame, out: str = "narrative",
         name = f"__nv_{i}"
         temp.append(name)
         staged = with_field_text(staged, column, name, absent, missing)
-        parts += [F.lit(f"  {caption.ljust(CAPTION_WIDTH)}: "), F.col(name), F.lit("\n")]
+        value = F.col(name)
+        if present_col is not None:
+            value = F.when(F.array_contains(F.col(present_col), F.lit(column)), value).otherwise(F.lit(absent))
+        parts += [F.lit(f"  {caption.ljust(CAPTION_WIDTH)}: "), value, F.lit("\n")]
     parts.append(F.lit(tail))
     return staged.withColumn(out, F.concat(*parts)).drop(*temp)
 

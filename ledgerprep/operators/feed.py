@@ -79,7 +79,8 @@ def assign_batches(df: DataFrame, key: str = "position", epochs: int = 3, batch_
     All epochs are ranked in one shuffle; each epoch hashes the example key with its
     own epoch number, so orders differ between epochs. The last short batch is kept.
     """
-    per_epoch = df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).cast("int"))
+    per_epoch = df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    per_epoch = per_epoch.withColumn("epoch", F.col("epoch").cast("int"))
     order = SeededOrder((key, "epoch"), seed, "epoch", unique=True)
     ranked = seeded_rank(per_epoch, order, ("epoch",), "_seq_rank")
     seq = F.col("_seq_rank") - 1

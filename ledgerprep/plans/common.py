@@ -59,9 +59,9 @@ def with_messages(df: DataFrame, vocab: LabelVocabulary, out: str = "messages",
 
 
 def with_training_text(df: DataFrame, vocab: LabelVocabulary, template: ChatTemplate = CHATML,
-                       out: str = "text") -> DataFrame:
+                       out: str = "text", present_col: str | None = None) -> DataFrame:
     """Add the rendered training text: the three turns flattened by ``template`` in one ``concat``."""
-    staged = with_canonical_label(with_narrative(df, "__narrative"), vocab, "__label")
+    staged = with_canonical_label(with_narrative(df, "__narrative", present_col=present_col), vocab, "__label")
     turns = [("system", F.lit(system_prompt_text(vocab))), ("user", F.col("__narrative")),
              ("assistant", F.col("__label"))]
     return staged.withColumn(out, render_turns(turns, template)).drop("__narrative", "__label")
