@@ -105,3 +105,72 @@ def run_render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each multi-turn conversation of the shared conversations table as one ChatML string."""
     turns = read_table(spark, data_dir, "conversations")
     return conversations.render_conversations(turns).withColumn("conv_id", F.col("conv_id").cast("long"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the label queries return; the tests compare the Spark results with it.
+_EDGE_SPACE_CLASS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+_LABEL_KEY_SQL = (f"replace(lower(regexp_replace(coalesce(fraud_type, ''), "
+                  f"'^{_EDGE_SPACE_CLASS}+|{_EDGE_SPACE_CLASS}+$', '', 'g')), ' ', '_')")
+_LABELLED_SQL = f"""
+    SELECT p.*, CASE WHEN coalesce(p.is_fraud, 0) = 0 THEN 'CLEAN'
+                     ELSE coalesce(c.label, upper(p.label_key)) END AS label
+    FROM (SELECT *, {_LABEL_KEY_SQL} AS label_key FROM card_payments) p
+    LEFT JOIN label_catalog c ON c.raw_key = p.label_key"""
+
+CLEANED_LABELS_SQL = """
+SELECT transaction_id, coalesce(is_fraud, 0) AS is_fraud, coalesce(fraud_type, '') AS fraud_type
+FROM card_payments"""
+
+FLAG_SIDES_SQL = """
+SELECT transaction_id, is_fraud, CASE WHEN is_fraud = 1 THEN 'positive' ELSE 'negative' END AS side
+FROM card_payments WHERE is_fraud IN (0, 1)"""
+
+FLAG_COUNTS_SQL = """
+SELECT CAST(count_if(is_fraud = 1) AS BIGINT) AS positives,
+       CAST(count_if(is_fraud = 0) AS BIGINT) AS negatives,
+       CAST(count_if(is_fraud IS NULL OR is_fraud NOT IN (0, 1)) AS BIGINT) AS other,
+       CAST(count(*) AS BIGINT) AS total,
+       CAST(17 AS INTEGER) AS columns
+FROM card_payments"""
+
+CANONICAL_LABELS_SQL = f"SELECT transaction_id, label FROM ({_LABELLED_SQL})"
+
+LABEL_COUNTS_SQL = f"""
+SELECT label, CAST(count(*) AS BIGINT) AS n_rows FROM ({_LABELLED_SQL})
+GROUP BY label ORDER BY n_rows DESC, label"""
+
+UNKNOWN_LABEL_COUNTS_SQL = f"""
+SELECT label, CAST(count(*) AS BIGINT) AS n_rows, min(transaction_id) AS example_id FROM ({_LABELLED_SQL})
+WHERE label NOT IN (SELECT label FROM label_catalog)
+GROUP BY label ORDER BY label"""
+
+SPELLING_VARIANTS_SQL = f"""
+SELECT fraud_type,
+       coalesce((SELECT c.label FROM label_catalog c WHERE c.raw_key = k), upper(k)) AS label,
+       n_rows
+FROM (SELECT fraud_type, {_LABEL_KEY_SQL} AS k, CAST(count(*) AS BIGINT) AS n_rows
+      FROM card_payments WHERE is_fraud IS NOT NULL AND is_fraud <> 0 GROUP BY fraud_type)
+ORDER BY label, n_rows DESC, fraud_type NULLS FIRST"""
+
+FLAG_TYPE_CONFLICTS_SQL = f"""
+WITH l AS ({_LABELLED_SQL}),
+kinds AS (
+    SELECT 'flagged_clean' AS kind, transaction_id FROM l WHERE is_fraud >= 1 AND label = 'CLEAN'
+    UNION ALL SELECT 'unflagged_typed', transaction_id FROM l
+        WHERE is_fraud = 0 AND lower(regexp_replace(coalesce(fraud_type, ''),
+              '^{_EDGE_SPACE_CLASS}+|{_EDGE_SPACE_CLASS}+$', '', 'g')) NOT IN ('', 'clean')
+    UNION ALL SELECT 'missing_flag', transaction_id FROM l WHERE is_fraud IS NULL
+    UNION ALL SELECT 'odd_flag', transaction_id FROM l WHERE is_fraud IS NOT NULL AND is_fraud NOT IN (0, 1)),
+names AS (SELECT * FROM (VALUES ('flagged_clean'), ('unflagged_typed'), ('missing_flag'), ('odd_flag')) t(kind))
+SELECT n.kind, CAST(count(k.transaction_id) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT k.transaction_id) AS BIGINT) AS n_ids
+FROM names n LEFT JOIN kinds k ON k.kind = n.kind GROUP BY n.kind"""
+
+CONVERSATION_TEXTS_SQL = """
+SELECT conv_id, CAST(count(*) AS INTEGER) AS n_turns,
+       string_agg('<|im_start|>' || role || chr(10) || coalesce(text, '') || '<|im_end|>' || chr(10), ''
+                  ORDER BY turn, role, coalesce(text, '')) AS text
+FROM (SELECT DISTINCT conv_id, turn, role, text FROM conversations WHERE turn IS NOT NULL AND role IS NOT NULL)
+GROUP BY conv_id"""

@@ -90,3 +90,29 @@ def run_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("saved %d examples in per-phase corpora", corpora.count())
     return (phased.groupBy("phase", "label").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
             .orderBy("phase", "label"))
+
+
+# Reference SQL (DuckDB): rows per phase and label after balancing and splitting are
+# fixed by the input. Balanced rows keep every flagged row (CLEAN also gains the P
+# sampled unflagged rows); a label with m rows splits m*4 div 10, m*7 div 10 - that, rest.
+BALANCED_LABEL_COUNTS_SQL = """
+WITH lab AS (
+    SELECT CASE WHEN c.label IS NOT NULL THEN c.label ELSE upper(k) END AS label
+    FROM (SELECT replace(lower(regexp_replace(coalesce(fraud_type, ''),
+                 '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$',
+                 '', 'g')), ' ', '_') AS k
+          FROM card_payments WHERE is_fraud = 1) f
+    LEFT JOIN label_catalog c ON c.raw_key = f.k),
+p AS (SELECT count(*) AS p FROM lab),
+m AS (SELECT label, sum(n) AS m FROM (
+        SELECT label, count(*) AS n FROM lab GROUP BY label
+        UNION ALL SELECT 'CLEAN', (SELECT p FROM p)) GROUP BY label)
+SELECT label, CAST(m AS BIGINT) AS n_rows FROM m ORDER BY n_rows DESC, label"""
+
+PHASE_LABEL_COUNTS_SQL = f"""
+WITH m AS ({BALANCED_LABEL_COUNTS_SQL.replace(' ORDER BY n_rows DESC, label', '')}),
+s AS (SELECT 1 AS phase, label, n_rows * 4 // 10 AS n FROM m
+      UNION ALL SELECT 2, label, n_rows * 7 // 10 - n_rows * 4 // 10 FROM m
+      UNION ALL SELECT 3, label, n_rows - n_rows * 7 // 10 FROM m)
+SELECT CAST(phase AS INTEGER) AS phase, label, CAST(n AS BIGINT) AS n_rows FROM s WHERE n > 0
+ORDER BY phase, label"""
