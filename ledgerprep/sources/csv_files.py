@@ -30,12 +30,16 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Spark reads a quoted empty field as its empty value, then turns anything equal
+# to the null token into null; reading empty values as a private-use character
+# keeps "" apart from a missing cell until it is mapped back below.
+_EMPTY_SENTINEL = "\ue000"
 _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_SENTINEL,
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -68,14 +72,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields])
 
 
 def read_csv_with_na(spark: SparkSession, path: str, schema: T.StructType,
                      na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
     """Read a headed CSV as text, turn whole-field missing tokens into null, then cast to ``schema``."""
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.options(**{**_READ_OPTIONS, "nullValue": "\u0000"}).schema(as_text).csv(path)
+    raw = spark.read.options(**{**_READ_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}).schema(as_text).csv(path)
     cols = []
     for f in schema.fields:
         value = F.when(~F.col(f.name).isin(list(na_values)), F.col(f.name))
