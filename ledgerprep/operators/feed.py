@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerprep.functions.tokens import EOS_ID, token_array, token_ids
+from ledgerprep.operators.parallel import spread
 from ledgerprep.operators.ranking import SeededOrder, seeded_rank
 
 MAX_LEN = 512
@@ -21,7 +22,7 @@ def tokenize(df: DataFrame, text_col: str = "text", max_len: int = MAX_LEN) -> D
     text, so a truncated example has lost its label.
     """
     tokens = "__tokens"
-    return (df.withColumn(tokens, token_array(F.col(text_col)))
+    return (spread(df).withColumn(tokens, token_array(F.col(text_col)))
             .withColumns({
                 "n_tokens": F.size(tokens).cast("int"),
                 "input_ids": token_ids(F.col(tokens), max_len),
@@ -35,7 +36,7 @@ def tokenize(df: DataFrame, text_col: str = "text", max_len: int = MAX_LEN) -> D
 
 def token_lengths(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add only ``n_tokens``, the full token count of ``text_col`` (null text: 0)."""
-    return df.withColumn("n_tokens", F.size(token_array(F.col(text_col))).cast("int"))
+    return spread(df).withColumn("n_tokens", F.size(token_array(F.col(text_col))).cast("int"))
 
 
 def truncation_report(tokenized: DataFrame, max_len: int = MAX_LEN, label_col: str = "label") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerprep.functions.chat import CHATML, ChatTemplate, render_turns
 from ledgerprep.functions.labels import LabelVocabulary, canonical_label
 from ledgerprep.functions.prompts import messages_column, system_prompt_text, with_narrative
+from ledgerprep.operators.parallel import spread
 from ledgerprep.session import work_dir
 from ledgerprep.sources.tables import read_table
 
@@ -50,7 +51,7 @@ def with_canonical_label(df: DataFrame, vocab: LabelVocabulary, out: str = "labe
 
 def with_messages(df: DataFrame, vocab: LabelVocabulary, out: str = "messages", answer: bool = True) -> DataFrame:
     """Add the conversation: system turn, user narrative and (with ``answer``) the label."""
-    staged = with_narrative(df, "__narrative")
+    staged = with_narrative(spread(df), "__narrative")
     if answer:
         staged = with_canonical_label(staged, vocab, "__label")
     system = system_prompt_text(vocab)
@@ -61,7 +62,8 @@ def with_messages(df: DataFrame, vocab: LabelVocabulary, out: str = "messages",
 def with_training_text(df: DataFrame, vocab: LabelVocabulary, template: ChatTemplate = CHATML,
                        out: str = "text", present_col: str | None = None) -> DataFrame:
     """Add the rendered training text: the three turns flattened by ``template`` in one ``concat``."""
-    staged = with_canonical_label(with_narrative(df, "__narrative", present_col=present_col), vocab, "__label")
+    staged = with_canonical_label(with_narrative(spread(df), "__narrative", present_col=present_col), vocab,
+                                  "__label")
     turns = [("system", F.lit(system_prompt_text(vocab))), ("user", F.col("__narrative")),
              ("assistant", F.col("__label"))]
     return staged.withColumn(out, render_turns(turns, template)).drop("__narrative", "__label")
