@@ -8,7 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprep.operators.ranking import SeededOrder, first_n, shuffle_positions
+from ledgerprep.operators.ranking import (
+    BUCKET,
+    COUNT,
+    OFFSET,
+    SeededOrder,
+    bucket_histogram,
+    first_n,
+    shuffle_positions,
+)
 
 
 class BalanceError(ValueError):
@@ -78,20 +86,44 @@ def check_balance(counts: ClassCounts) -> None:
             f"{counts.positives} positive rows but only {counts.negatives} negative rows to sample from")
 
 
+FLAG_CLASS = "_flag_class"
+
+
+def balance_plan(df: DataFrame, flag_col: str, keys: Sequence[str], seed: int = 42,
+                 unique: bool = False) -> tuple[ClassCounts, DataFrame]:
+    """One aggregate pass: the class counts and the negatives' bucket histogram for sampling.
+
+    Buckets depend only on the key, so a histogram by ``(class, bucket)`` serves
+    both the counts (summed per class) and the exact sample of negatives.
+    """
+    order = SeededOrder(tuple(keys), seed, "sample", unique)
+    flag = F.col(flag_col)
+    classed = df.withColumn(FLAG_CLASS, F.when(flag == 1, F.lit(1)).when(flag == 0, F.lit(0)))
+    hist = bucket_histogram(classed, order, (FLAG_CLASS,))
+    per_class = {r[FLAG_CLASS]: int(r["n"]) for r in
+                 hist.groupBy(FLAG_CLASS).agg(F.sum(COUNT).alias("n")).collect()}
+    positives, negatives = per_class.get(1, 0), per_class.get(0, 0)
+    other = per_class.get(None, 0)
+    counts = ClassCounts(positives, negatives, other, positives + negatives + other, len(df.columns))
+    negatives_hist = hist.where(F.col(FLAG_CLASS) == 0).select(BUCKET, COUNT, OFFSET)
+    return counts, negatives_hist
+
+
 def balance(df: DataFrame, flag_col: str, keys: Sequence[str], seed: int = 42, unique: bool = False,
-            position_col: str = "position", counts: ClassCounts | None = None) -> DataFrame:
+            position_col: str = "position", plan: tuple[ClassCounts, DataFrame] | None = None) -> DataFrame:
     """Every positive plus an equal-size seeded sample of negatives, with a shuffled ``position``.
 
     Raises :class:`BalanceError` when there is no positive or more positives than
-    negatives. Only the balanced rows (2P) are shuffled; the negatives outside the
-    sample's boundary bucket are selected by a filter.
+    negatives. The input is read three times (histogram, positives, sample), each a
+    scan without shuffle except the sample's boundary bucket; the 2P balanced rows
+    are checkpointed and shuffled once for their positions.
     """
-    counts = counts or collect_class_counts(df, flag_col)
+    counts, negatives_hist = plan or balance_plan(df, flag_col, keys, seed, unique)
     check_balance(counts)
     positives, negatives = split_by_flag(df, flag_col)
     order = SeededOrder(tuple(keys), seed, "sample", unique)
-    sampled = first_n(negatives, order, counts.positives)
-    both = union_all(positives, sampled)
+    sampled = first_n(negatives, order, counts.positives, hist=negatives_hist)
+    both = union_all(positives, sampled).checkpoint(eager=True)
     return shuffle_positions(both, order.with_salt("shuffle"), position_col)
 
 

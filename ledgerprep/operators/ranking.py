@@ -189,11 +189,15 @@ def cut_by_rank(df: DataFrame, order: SeededOrder, cuts: Callable[[Column], list
     return plain.unionByName(edge).drop(BUCKET, *helper)
 
 
-def first_n(df: DataFrame, order: SeededOrder, n: int) -> DataFrame:
-    """Exactly the ``n`` rows of lowest seeded rank; fails if there are fewer rows."""
+def first_n(df: DataFrame, order: SeededOrder, n: int, hist: DataFrame | None = None) -> DataFrame:
+    """Exactly the ``n`` rows of lowest seeded rank; fails if there are fewer rows.
+
+    ``hist`` may pass in the histogram of ``df`` under ``order`` (columns bucket,
+    count, offset) when an earlier pass already computed it.
+    """
     if n < 0:
         raise ValueError("n must not be negative")
-    hist = bucket_histogram(df, order, ())
+    hist = bucket_histogram(df, order, ()) if hist is None else hist
     total_row = hist.agg(F.coalesce(F.sum(COUNT), F.lit(0)).alias("n")).first()
     available = int(total_row["n"]) if total_row else 0
     if n > available:

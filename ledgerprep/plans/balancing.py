@@ -35,12 +35,13 @@ def balance_and_write(df: DataFrame, flag_col: str, keys: Sequence[str], out_dir
     for later jobs) and ``balanced_csv`` (headed CSV in position order).
     """
     check_output_apart(df, out_dir)
-    before = bal.collect_class_counts(df, flag_col)
+    plan = bal.balance_plan(df, flag_col, keys, seed, unique)
+    before = plan[0]
     log.info("before balancing: %d positives, %d negatives, %d other, shape (%d, %d)",
              before.positives, before.negatives, before.other, before.total, before.columns)
     bal.check_balance(before)
     snapshot(df, f"{out_dir}/original")
-    balanced = bal.balance(df, flag_col, keys, seed, unique, counts=before)
+    balanced = bal.balance(df, flag_col, keys, seed, unique, plan=plan)
     balanced.write.parquet(f"{out_dir}/balanced")
     stored = df.sparkSession.read.parquet(f"{out_dir}/balanced")
     write_csv(stored, f"{out_dir}/balanced_csv", order_by=["position"])
