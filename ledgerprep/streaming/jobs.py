@@ -87,8 +87,12 @@ def running_totals(stream: DataFrame, out: str, checkpoint: str, schema: str) ->
     return spark.read.parquet(last) if last else spark.createDataFrame([], schema)
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = work_dir(spark, name)
+def _dirs(spark: SparkSession, name: str, root: str | None) -> tuple[str, str]:
+    """Sink and checkpoint folders under ``root`` (a new work folder when not given).
+
+    Passing the same ``root`` again resumes the job where its checkpoint left off.
+    """
+    root = root or work_dir(spark, name)
     return f"{root}/out", f"{root}/checkpoint"
 
 
@@ -96,25 +100,25 @@ def corpus_stream(stream: DataFrame, vocab: LabelVocabulary) -> DataFrame:
     return with_training_text(stream, vocab).select("transaction_id", "text")
 
 
-def run_stream_corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_corpus_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append each arriving transaction's training text to the corpus."""
-    out, ckpt = _dirs(spark, "stream-corpus")
+    out, ckpt = _dirs(spark, "stream-corpus", root)
     append_to_files(corpus_stream(read_stream(spark, data_dir, PAYMENTS), vocabulary(spark, data_dir)), out, ckpt)
     return spark.read.parquet(out)
 
 
-def run_stream_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_label_distribution(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running rows per canonical label of the arriving transactions."""
-    out, ckpt = _dirs(spark, "stream-labels")
+    out, ckpt = _dirs(spark, "stream-labels", root)
     labelled = with_canonical_label(read_stream(spark, data_dir, PAYMENTS), vocabulary(spark, data_dir))
     counts = labelled.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
     final = running_totals(counts, out, ckpt, "label string, n_rows bigint")
     return final.orderBy(F.col("n_rows").desc(), "label")
 
 
-def run_stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_class_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running flag counts of the arriving transactions."""
-    out, ckpt = _dirs(spark, "stream-class-counts")
+    out, ckpt = _dirs(spark, "stream-class-counts", root)
     flag = F.col("is_fraud")
     counts = read_stream(spark, data_dir, PAYMENTS).agg(
         F.sum((flag == 1).cast("long")).alias("positives"),
@@ -126,9 +130,9 @@ def run_stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                           for c in ("positives", "negatives", "other", "total")])
 
 
-def run_stream_truncation_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_truncation_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running per-label counts of arriving training texts over the 512-token cap."""
-    out, ckpt = _dirs(spark, "stream-truncation")
+    out, ckpt = _dirs(spark, "stream-truncation", root)
     vocab = vocabulary(spark, data_dir)
     labelled = with_canonical_label(read_stream(spark, data_dir, PAYMENTS), vocab)
     texts = tokenize(with_training_text(labelled, vocab).select("label", "text"))
@@ -140,9 +144,9 @@ def run_stream_truncation_monitor(spark: SparkSession, data_dir: str) -> DataFra
     return final.orderBy("label")
 
 
-def run_stream_inference_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_inference_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A serving request per arriving transaction, appended as JSON Lines."""
-    out, ckpt = _dirs(spark, "stream-requests")
+    out, ckpt = _dirs(spark, "stream-requests", root)
     requests = inference_requests(read_stream(spark, data_dir, PAYMENTS), vocabulary(spark, data_dir))
     append_to_files(requests, out, ckpt, fmt="json")
     schema = "transaction_id string, model string, messages array<struct<role:string,content:string>>, " \
@@ -150,37 +154,44 @@ def run_stream_inference_requests(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.schema(schema).json(out)
 
 
-def run_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving transaction labelled by the saved classifier."""
+def run_stream_classify(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each arriving transaction labelled by the saved classifier (trained once per ``root``)."""
     from ledgerprep.plans.training import train_phase1_model
 
-    model_dir = work_dir(spark, "classifier")
-    train_phase1_model(spark, data_dir, model_dir)
+    root = root or work_dir(spark, "stream-classify")
+    model_dir = f"{root}/model"
+    if not path_exists(spark, f"{model_dir}/pipeline/metadata/_SUCCESS"):
+        train_phase1_model(spark, data_dir, model_dir)
     model = FraudClassifier.load(spark, model_dir)
-    out, ckpt = _dirs(spark, "stream-classify")
+    out, ckpt = _dirs(spark, "stream-classify", root)
     stream = read_stream(spark, data_dir, PAYMENTS).drop("is_fraud", "fraud_type")
     append_to_files(model.classify(stream).select("transaction_id", "predicted_label"), out, ckpt)
     return spark.read.parquet(out)
 
 
-def run_stream_transfer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving account transfer scored by the saved binary model."""
+def run_stream_transfer_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each arriving account transfer scored by the saved binary model (fitted once per ``root``)."""
     from ledgerprep.plans.training import fitted_transfer_model
 
-    model, *_ = fitted_transfer_model(spark, data_dir, work_dir(spark, "transfer-model"))
-    out, ckpt = _dirs(spark, "stream-transfers")
+    root = root or work_dir(spark, "stream-transfers")
+    model_dir = f"{root}/model"
+    if path_exists(spark, f"{model_dir}/metadata/_SUCCESS"):
+        model = TransferModel.load(spark, model_dir)
+    else:
+        model, *_ = fitted_transfer_model(spark, data_dir, model_dir)
+    out, ckpt = _dirs(spark, "stream-transfers", root)
     stream = read_stream(spark, data_dir, TRANSFERS).drop("isFraud")
     append_to_files(model.score(stream).select("transfer_id", "probability", "flag"), out, ckpt)
     return spark.read.parquet(out)
 
 
-def run_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export files ingested as they land, with headers checked and bad lines quarantined beside the rows.
 
     Headers seen in earlier batches are kept in a table, so a file whose lines span
     batches still finds its header.
     """
-    root = work_dir(spark, "stream-csv")
+    root = root or work_dir(spark, "stream-csv")
     heads_dir, rows_dir, bad_dir = f"{root}/headers", f"{root}/rows", f"{root}/quarantine"
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
@@ -205,14 +216,14 @@ def run_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(rows_dir).drop("batch")
 
 
-def run_stream_balance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def run_stream_balance(spark: SparkSession, data_dir: str, root: str | None = None, seed: int = 42) -> DataFrame:
     """Balance arriving transactions: every flagged row, and unflagged rows up to the flagged count so far.
 
     Each batch keeps its positives and a seeded exact sample of its negatives large
     enough to cover the deficit carried from earlier batches; the running counts
     are stored with every batch, so a restart continues from them.
     """
-    root = work_dir(spark, "stream-balance")
+    root = root or work_dir(spark, "stream-balance")
     rows_dir, counts_dir = f"{root}/rows", f"{root}/counts"
 
     def balance_batch(batch: DataFrame, batch_id: int) -> None:
