@@ -103,3 +103,23 @@ def pad_batches(df: DataFrame, pad_id: int = EOS_ID, ids_col: str = "input_ids",
                 "attention_mask": F.concat(F.array_repeat(F.lit(1), F.col(kept_col)), F.array_repeat(F.lit(0), gap)),
             })
             .drop("_pad_len"))
+
+
+def padded_feed(tokens: DataFrame, key: str = "position", epochs: int = 3, batch_size: int = 4,
+                accumulate: int = 4, seed: int = 42, pad_id: int = EOS_ID) -> DataFrame:
+    """The padded training feed from tokenised examples, moving the token arrays only once.
+
+    The per-epoch order, batches and each batch's pad length are computed on small
+    key rows (key, kept length); the token arrays then join that plan in a single
+    shuffle and are padded in place. ``tokens`` should be stored (it is read twice:
+    once for lengths, once for ids).
+    """
+    plan = assign_batches(tokens.select(key, "kept"), key, epochs, batch_size, accumulate, seed)
+    longest = plan.groupBy("epoch", "batch").agg(F.max("kept").alias("_pad_len"))
+    plan = plan.join(longest, ["epoch", "batch"])
+    joined = plan.join(tokens.drop("kept"), key)
+    gap = F.col("_pad_len") - F.col("kept")
+    return (joined.withColumns({
+        "input_ids": F.concat(F.col("input_ids"), F.array_repeat(F.lit(pad_id), gap)),
+        "attention_mask": F.concat(F.array_repeat(F.lit(1), F.col("kept")), F.array_repeat(F.lit(0), gap)),
+    }).drop("_pad_len"))

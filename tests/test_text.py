@@ -12,7 +12,7 @@ from ledgerprep.functions.prompts import with_narrative
 from ledgerprep.functions.text import with_field_text, with_float_text
 from ledgerprep.functions.tokens import token_count
 from ledgerprep.operators.conversations import render_conversations
-from ledgerprep.operators.feed import assign_batches, pad_batches, tokenize
+from ledgerprep.operators.feed import assign_batches, pad_batches, padded_feed, tokenize
 
 
 def _py(v):
@@ -108,3 +108,12 @@ def test_tokens_and_padding(spark):
     assert all(len(v) == 1 for v in by_batch.values())
     for e in (0, 1):
         assert sorted(r.seq for r in fed if r.epoch == e) == [0, 1, 2, 3]
+
+
+def test_padded_feed_equals_window_padding(spark):
+    texts = [(i, " ".join(["t%d" % (j % 5) for j in range(i * 7 % 23)])) for i in range(11)]
+    tokens = tokenize(spark.createDataFrame(texts, "position long, text string"))
+    a = {(r.position, r.epoch): (r.seq, r.input_ids, r.attention_mask)
+         for r in pad_batches(assign_batches(tokens, epochs=2)).collect()}
+    b = {(r.position, r.epoch): (r.seq, r.input_ids, r.attention_mask) for r in padded_feed(tokens, epochs=2).collect()}
+    assert a == b and len(a) == 22
