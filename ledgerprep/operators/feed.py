@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerprep.functions.tokens import EOS_ID, token_array, token_ids
+from ledgerprep.functions.tokens import EOS_ID, token_array, token_ids, tokenizer_file_ids
 from ledgerprep.operators.parallel import spread
 from ledgerprep.operators.ranking import SeededOrder, seeded_rank
 
@@ -15,18 +15,25 @@ MAX_LEN = 512
 QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 
 
-def tokenize(df: DataFrame, text_col: str = "text", max_len: int = MAX_LEN) -> DataFrame:
+def tokenize(df: DataFrame, text_col: str = "text", max_len: int = MAX_LEN,
+             tokenizer_file: str | None = None) -> DataFrame:
     """Add ``n_tokens`` (full count), ``kept`` (capped), ``truncated`` and capped ``input_ids``.
 
     One example per sequence, no packing. The label is the last turn of a training
-    text, so a truncated example has lost its label.
+    text, so a truncated example has lost its label. Tokens are the regex tokens of
+    :mod:`ledgerprep.functions.tokens`, or a model's ``tokenizer.json`` when given.
     """
     tokens = "__tokens"
-    return (spread(df).withColumn(tokens, token_array(F.col(text_col)))
-            .withColumns({
-                "n_tokens": F.size(tokens).cast("int"),
-                "input_ids": token_ids(F.col(tokens), max_len),
-            })
+    if tokenizer_file is not None:
+        encoded = tokenizer_file_ids(df.sparkSession, F.col(text_col), tokenizer_file, max_len)
+        staged = spread(df).withColumn(tokens, encoded).withColumns({
+            "n_tokens": F.col(f"{tokens}.n_tokens"), "input_ids": F.col(f"{tokens}.input_ids")})
+    else:
+        staged = spread(df).withColumn(tokens, token_array(F.col(text_col))).withColumns({
+            "n_tokens": F.size(tokens).cast("int"),
+            "input_ids": token_ids(F.col(tokens), max_len),
+        })
+    return (staged
             .withColumns({
                 "kept": F.least(F.col("n_tokens"), F.lit(max_len)).cast("int"),
                 "truncated": F.col("n_tokens") > F.lit(max_len),

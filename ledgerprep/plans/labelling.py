@@ -68,6 +68,11 @@ def run_flag_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.flag_type_conflicts(payments(spark, data_dir), vocabulary(spark, data_dir))
 
 
+def run_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transactions were delivered more than once, and whether their copies agree."""
+    return profiles.duplicate_deliveries(payments(spark, data_dir))
+
+
 def run_field_text(spark: SparkSession, data_dir: str, column: str = "amount") -> DataFrame:
     """One field printed as the narrative prints it (default: the amount)."""
     df = with_field_text(payments(spark, data_dir), column, "value")
@@ -174,3 +179,14 @@ SELECT conv_id, CAST(count(*) AS INTEGER) AS n_turns,
                   ORDER BY turn, role, coalesce(text, '')) AS text
 FROM (SELECT DISTINCT conv_id, turn, role, text FROM conversations WHERE turn IS NOT NULL AND role IS NOT NULL)
 GROUP BY conv_id"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH per AS (
+    SELECT transaction_id, count(*) AS n,
+           count(DISTINCT (transaction_id, timestamp, customer_id, card_id, device_id, ip_address, merchant_id, merchant_category, merchant_country, merchant_city, merchant_latitude, merchant_longitude, transaction_type, amount, currency, is_fraud, fraud_type)) AS variants
+    FROM card_payments GROUP BY transaction_id)
+SELECT CAST(count(*) AS BIGINT) AS n_ids, CAST(count_if(n > 1) AS BIGINT) AS ids_repeated,
+       CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS extra_copies,
+       CAST(count_if(variants > 1) AS BIGINT) AS ids_with_differing_copies,
+       CAST(coalesce(max(n), 0) AS BIGINT) AS max_copies
+FROM per"""

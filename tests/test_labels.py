@@ -65,3 +65,12 @@ def test_flag_type_conflicts_keeps_zero_kinds(spark):
                                "transaction_id string, is_fraud int, fraud_type string")
     got = {r.kind: (r.n_rows, r.n_ids) for r in flag_type_conflicts(df, vocab(spark)).collect()}
     assert got == {"flagged_clean": (2, 1), "unflagged_typed": (1, 1), "missing_flag": (1, 1), "odd_flag": (0, 0)}
+
+
+def test_duplicate_deliveries(spark):
+    from ledgerprep.operators.profiles import duplicate_deliveries
+
+    rows = [("t1", 1.0), ("t1", 1.0), ("t1", 1.0), ("t2", 2.0), ("t3", None), ("t3", 3.0), ("t4", float("nan")),
+            ("t4", float("nan"))]
+    r = duplicate_deliveries(spark.createDataFrame(rows, "transaction_id string, amount double")).first()
+    assert (r.n_ids, r.ids_repeated, r.extra_copies, r.ids_with_differing_copies, r.max_copies) == (4, 3, 4, 1, 3)

@@ -98,3 +98,24 @@ def test_arrow_shards_roundtrip(spark, scratch):
     write_arrow_shards(df.repartition(3), scratch)
     back = sorted(r.text for r in read_arrow_shards(spark, scratch).collect())
     assert back == sorted(r.text for r in df.collect())
+
+
+def test_read_csv_with_missing_tokens(spark, scratch):
+    from pyspark.sql import types as T
+
+    from ledgerprep.sources.csv_files import read_csv_with_na
+
+    path = f"{scratch}/na.csv"
+    # Made-up export rows for the test: NA is also Namibia's country code.
+    spark.createDataFrame([("T1", "NA", " 12.5", "007"), ("T2", "N/A", "1.2e+01", ""), ("T3", "GB", "oops", "x")],
+                          "transaction_id string, merchant_country string, amount string, merchant_id string") \
+        .coalesce(1).write.option("header", "true").csv(path)
+    schema = T.StructType([T.StructField("transaction_id", T.StringType()),
+                           T.StructField("merchant_country", T.StringType()),
+                           T.StructField("amount", T.DoubleType()), T.StructField("merchant_id", T.StringType())])
+    rows = {r.transaction_id: r for r in read_csv_with_na(spark, path, schema).collect()}
+    assert rows["T1"].merchant_country is None and rows["T1"].amount == 12.5 and rows["T1"].merchant_id == "007"
+    assert rows["T2"].merchant_country is None and rows["T2"].amount == 12.0 and rows["T2"].merchant_id is None
+    assert rows["T3"].amount is None
+    kept = {r.transaction_id: r for r in read_csv_with_na(spark, path, schema, na_values=("", "N/A")).collect()}
+    assert kept["T1"].merchant_country == "NA"

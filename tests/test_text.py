@@ -117,3 +117,24 @@ def test_padded_feed_equals_window_padding(spark):
          for r in pad_batches(assign_batches(tokens, epochs=2)).collect()}
     b = {(r.position, r.epoch): (r.seq, r.input_ids, r.attention_mask) for r in padded_feed(tokens, epochs=2).collect()}
     assert a == b and len(a) == 22
+
+
+def test_tokenizer_file_tokens(spark, scratch):
+    import os
+
+    from tokenizers import Tokenizer
+    from tokenizers.models import WordLevel
+    from tokenizers.pre_tokenizers import WhitespaceSplit
+
+    vocab = {"[UNK]": 0, "a": 1, "b": 2, "c": 3}
+    tokenizer = Tokenizer(WordLevel(vocab, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    os.makedirs(scratch, exist_ok=True)
+    path = os.path.join(scratch, "tokenizer.json")
+    tokenizer.save(path)
+    df = spark.createDataFrame([(0, "a b c a"), (1, None), (2, "c zz " * 3)], "position long, text string")
+    got = {r.position: (r.n_tokens, r.kept, r.truncated, r.input_ids)
+           for r in tokenize(df, max_len=4, tokenizer_file=path).collect()}
+    assert got[0] == (4, 4, False, [1, 2, 3, 1])
+    assert got[1] == (0, 0, False, [])
+    assert got[2] == (6, 4, True, [3, 0, 3, 0])
