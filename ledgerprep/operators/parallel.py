@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -19,3 +20,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+# Lookup tables up to this many rows are broadcast to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` checkpointed and marked for broadcast when it has at most ``max_rows`` rows.
+
+    Joining a small lookup table by broadcast keeps the large side where it is, so a
+    key holding a large share of the rows never lands in one task. Above the limit
+    the table is returned unmarked and Spark shuffle-joins it (with AQE skew splits).
+    """
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -27,7 +27,7 @@ def split_balanced(balanced: DataFrame, vocab: LabelVocabulary, out_dir: str) ->
     phased = split_phases(labelled, ["label"], ["position"], seed=SEED, unique=True)
     phased.write.parquet(f"{out_dir}/phases")
     stored = balanced.sparkSession.read.parquet(f"{out_dir}/phases")
-    (stored.drop("label").repartition("phase").write.partitionBy("phase")
+    (stored.drop("label").write.partitionBy("phase")
      .options(header="true", escape='"', emptyValue='""', ignoreLeadingWhiteSpace="false",
               ignoreTrailingWhiteSpace="false").csv(f"{out_dir}/phase_csv"))
     summary = phase_summary(stored)
@@ -47,7 +47,7 @@ def phased_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def phase_corpora(phased: DataFrame, vocab: LabelVocabulary, path: str) -> DataFrame:
     """Save one corpus per phase at ``path`` (``phase=1``, ...) and return all phases read back."""
     corpus = with_training_text(phased, vocab).select("phase", "position", "text")
-    write_corpus(corpus.repartition("phase"), path, partition_by=("phase",))
+    write_corpus(corpus, path, partition_by=("phase",))
     return read_corpus(phased.sparkSession, path).select("phase", "position", "text")
 
 
