@@ -56,3 +56,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def scaled_conf(total_cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings sized for a cluster and an input, to pass to :func:`build_session`.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` of input (at least three per core); AQE then merges
+    small ones and splits skewed ones at run time. Scans split files at 256 MiB.
+    The count is capped at 200,000, beyond which per-map shuffle bookkeeping costs
+    more than larger partitions do.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = min(max(3 * total_cores, by_size, 8), 200_000)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
