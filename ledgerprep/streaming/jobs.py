@@ -205,8 +205,10 @@ def run_stream_csv_ingest(spark: SparkSession, data_dir: str, root: str | None =
         lines = batch.where(F.col("line_no") > 1).unionByName(seen.join(batch.select("file_name").distinct(),
                                                                         "file_name", "left_semi"))
         lines = lines.dropDuplicates(["file_name", "line_no"])
-        csv_exports.quarantine(lines).write.mode("append").parquet(f"{bad_dir}/{tag}")
-        csv_exports.ingest(lines).write.mode("append").parquet(f"{rows_dir}/{tag}")
+        parsed = csv_exports.parse_lines(lines).select(*csv_exports.PARSED_COLUMNS).persist()
+        csv_exports.quarantine_of(parsed).write.mode("append").parquet(f"{bad_dir}/{tag}")
+        csv_exports.rows_of(parsed).write.mode("append").parquet(f"{rows_dir}/{tag}")
+        parsed.unpersist()
         batch.unpersist()
 
     stream = read_stream(spark, data_dir, CSV_LINES)
