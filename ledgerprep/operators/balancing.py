@@ -17,6 +17,7 @@ from ledgerprep.operators.ranking import (
     first_n,
     shuffle_positions,
 )
+from ledgerprep.session import checkpoint_root
 
 
 class BalanceError(ValueError):
@@ -123,6 +124,7 @@ def balance(df: DataFrame, flag_col: str, keys: Sequence[str], seed: int = 42, u
     positives, negatives = split_by_flag(df, flag_col)
     order = SeededOrder(tuple(keys), seed, "sample", unique)
     sampled = first_n(negatives, order, counts.positives, hist=negatives_hist)
+    checkpoint_root(df.sparkSession)
     both = union_all(positives, sampled).checkpoint(eager=True)
     return shuffle_positions(both, order.with_salt("shuffle"), position_col)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerprep.session import checkpoint_root
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartition round-robin when ``df`` has fewer partitions than the cluster has cores.
@@ -33,5 +35,6 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     key holding a large share of the rows never lands in one task. Above the limit
     the table is returned unmarked and Spark shuffle-joins it (with AQE skew splits).
     """
+    checkpoint_root(df.sparkSession)
     stored = df.checkpoint(eager=True)
     return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -29,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerprep.session import checkpoint_root
+
 BUCKET = "_rk_bucket"
 COUNT = "_rk_count"
 OFFSET = "_rk_offset"
@@ -87,6 +89,7 @@ def bucket_histogram(df: DataFrame, order: SeededOrder, by: Sequence[str] = ())
         OFFSET: F.coalesce(F.sum(COUNT).over(running), F.lit(0)).cast("long"),
         TOTAL: F.sum(COUNT).over(strata).cast("long"),
     })
+    checkpoint_root(df.sparkSession)
     return hist.checkpoint(eager=True)
 
 
