@@ -134,16 +134,18 @@ def keep_probability(positives: int, negatives: int) -> float:
 
 
 def approx_balance(df: DataFrame, flag_col: str, keys: Sequence[str], seed: int = 42,
-                   counts: ClassCounts | None = None) -> DataFrame:
+                   counts: ClassCounts | None = None, row_id: Sequence[str] = ()) -> DataFrame:
     """Every positive and each negative with probability P/N, decided by a seeded hash in one pass.
 
-    The coin of a row is a hash of its content, so it does not depend on the
-    partitioning; identical copies of a row share their coin.
+    The coin of a row is a hash of its keys and ``row_id`` columns (for a file scan,
+    its file and row index, so identical copies get coins of their own), or of its
+    whole content when no ``row_id`` is given (then identical copies share a coin).
+    Either way it does not depend on the partitioning.
     """
     counts = counts or collect_class_counts(df, flag_col)
     p = keep_probability(counts.positives, counts.negatives)
-    content = [F.col(c) for c in df.columns]
-    coin = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("keep"), *[F.col(k) for k in keys], *content), 11)
+    identity = [F.col(c) for c in row_id] if row_id else [F.col(c) for c in df.columns]
+    coin = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("keep"), *[F.col(k) for k in keys], *identity), 11)
     uniform = coin.cast("double") / F.lit(float(1 << 53))
     flag = F.col(flag_col)
     return df.where((flag == 1) | ((flag == 0) & (uniform < F.lit(p))))

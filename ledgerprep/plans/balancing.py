@@ -99,7 +99,10 @@ def run_approx_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass approximate balancing; writes the kept rows with positions, returns the counts."""
     df = payments(spark, data_dir)
     counts = bal.collect_class_counts(df, "is_fraud")
-    kept = bal.approx_balance(df, "is_fraud", ["transaction_id"], SEED, counts)
+    # Each physical row (file, row index) gets its own coin, so re-delivered copies are drawn independently.
+    located = df.withColumns({"_row_file": F.col("_metadata.file_path"), "_row_index": F.col("_metadata.row_index")})
+    kept = bal.approx_balance(located, "is_fraud", ["transaction_id"], SEED, counts,
+                              row_id=["_row_file", "_row_index"]).drop("_row_file", "_row_index")
     out = work_dir(spark, "approx-balanced")
     shuffle_positions(kept, SeededOrder(("transaction_id",), SEED, "shuffle")).write.parquet(out)
     stored = spark.read.parquet(out)
