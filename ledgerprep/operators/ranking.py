@@ -119,12 +119,21 @@ def rank_in_bucket(df: DataFrame, order: SeededOrder, by: Sequence[str] = ()) ->
     return df.drop(ORDER_HASH, ROW_HASH, COPY)
 
 
-def _lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join a small checkpointed lookup table, broadcasting it when its size allows."""
-    n = table.count()
-    right = F.broadcast(table) if n <= MAX_BROADCAST_ROWS else table
+def _lookup(df: DataFrame, table: DataFrame, on: Sequence[str], max_rows: int | None = None) -> DataFrame:
+    """Join a small checkpointed lookup table, broadcasting it when its size allows.
+
+    ``max_rows`` is a proven upper bound on the table's size (for example ``2**bits``
+    buckets of a single stratum); without one the table is counted first.
+    """
     if not on:
-        return df.crossJoin(right) if n == 1 else df.join(right, how="inner")
+        # A single stratum has one row of boundaries: attach its values as literals.
+        row = table.first()
+        values = {c: F.lit(row[c] if row is not None else None).cast(table.schema[c].dataType)
+                  for c in table.columns}
+        attached = df.withColumns(values)
+        return attached if row is not None else attached.limit(0)
+    n = max_rows if max_rows is not None else table.count()
+    right = F.broadcast(table) if n <= MAX_BROADCAST_ROWS else table
     renamed = right
     for c in on:
         renamed = renamed.withColumnRenamed(c, f"_rk_key_{c}")
@@ -139,7 +148,8 @@ def _lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 def seeded_rank(df: DataFrame, order: SeededOrder, by: Sequence[str] = (), out: str = "rank") -> DataFrame:
     """Add ``out``: each row's seeded rank 1..n within its stratum ``by`` (all rows shuffled once)."""
     hist = bucket_histogram(df, order, by).select(*by, BUCKET, OFFSET)
-    rows = _lookup(with_bucket(df, order), hist, [*by, BUCKET])
+    bound = (1 << order.bits) if not by else None  # one stratum: at most 2**bits buckets
+    rows = _lookup(with_bucket(df, order), hist, [*by, BUCKET], bound)
     ranked = rank_in_bucket(rows, order, by)
     return ranked.withColumn(out, F.col(OFFSET) + F.col(IN_BUCKET)).drop(BUCKET, OFFSET, IN_BUCKET)
 
@@ -201,14 +211,17 @@ def first_n(df: DataFrame, order: SeededOrder, n: int, hist: DataFrame | None =
     if n < 0:
         raise ValueError("n must not be negative")
     hist = bucket_histogram(df, order, ()) if hist is None else hist
-    total_row = hist.agg(F.coalesce(F.sum(COUNT), F.lit(0)).alias("n")).first()
-    available = int(total_row["n"]) if total_row else 0
+    is_edge = (F.col(OFFSET) < n) & (F.col(OFFSET) + F.col(COUNT) >= n)
+    summary = hist.agg(
+        F.coalesce(F.sum(COUNT), F.lit(0)).alias("n"),
+        F.max(F.when(is_edge, F.col(BUCKET))).alias("edge_bucket"),
+        F.max(F.when(is_edge, F.col(OFFSET))).alias("edge_offset")).first()
+    available = int(summary["n"]) if summary else 0
     if n > available:
         raise ValueError(f"cannot draw {n} rows from {available} without replacement")
     if n == 0:
         return df.limit(0)
-    edge = hist.where((F.col(OFFSET) < n) & (F.col(OFFSET) + F.col(COUNT) >= n)).first()
-    edge_bucket, edge_offset = int(edge[BUCKET]), int(edge[OFFSET])
+    edge_bucket, edge_offset = int(summary["edge_bucket"]), int(summary["edge_offset"])
     rows = with_bucket(df, order)
     whole = rows.where(F.col(BUCKET) < edge_bucket)
     part = rank_in_bucket(rows.where(F.col(BUCKET) == edge_bucket), order)
