@@ -151,7 +151,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     texts = stored(worded.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("t"))
                    .select("content", "t.*"), "distinct-texts")
     members = texts.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands")
     buckets = stored(members.join(shared, "band"), "buckets")
     involved = stored(buckets.select("id").distinct(), "involved")
     sets = F.arrow_udf(_shingle_sets, "struct<shingles: binary, weights: binary>").asNondeterministic()
@@ -165,8 +165,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
             grouped = buckets.join(roots, F.col("id") == F.col("member"), "left").select(
                 "band", "id", F.coalesce("root", "id").alias("root"))
         draw = F.struct(F.xxhash64("id", F.lit(turn)), "id", "root")
-        drawn = (grouped.groupBy("band").agg(F.min(draw).alias("d"), F.min("root").alias("r1"), F.max("root").alias("r2"))
-                 .where("r1 <> r2").select("band", F.col("d.id").alias("b"), F.col("d.root").alias("other")))
+        drawn = grouped.groupBy("band").agg(F.min(draw).alias("d"), F.min("root").alias("r1"), F.max("root").alias("r2"))
+        drawn = stored(drawn.where("r1 <> r2").select("band", F.col("d.id").alias("b"), F.col("d.root").alias("other")), "drawn")
         pairs = grouped.join(drawn, "band").where("root <> other").select(F.col("id").alias("a"), "b").distinct()
         found = stored(_verified(pairs, features), "links")
         if found.isEmpty():
@@ -177,7 +177,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     if roots is not None:
         classes = classes.join(roots, F.col("first") == F.col("member"), "left").select(
             "content", F.coalesce("root", "first").alias("first"))
-    known = worded.select("id", "content").join(classes, "content").select("id", F.col("first").alias("class_id"))
+    known = worded.select("id", "content").join(stored(classes, "text-classes"), "content").select("id", F.col("first").alias("class_id"))
     alone = sketched.where(F.size("bands") == 0).select("id", F.col("id").alias("class_id"))
     return known.union(alone).select(F.col("id").alias(key), "class_id")
 

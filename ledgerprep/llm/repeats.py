@@ -140,7 +140,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Runs of windows whose 35 words also start somewhere else: ``doc``, ``first`` and ``windows``."""
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     prefixes = stored(rows.mapInArrow(_all_prefixes, "doc long, prefix long"), "prefixes")
-    often = prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
+    often = stored(prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1"), "shared-prefixes")
     shared = (prefixes.join(often, "prefix").groupBy("doc")
               .agg(F.collect_set("prefix").alias("shared"),
                    F.collect_set(F.when(F.col("n") > TREE_PASSAGES, F.col("prefix"))).alias("crowded")))
@@ -148,7 +148,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
     trees = (passages.where("passage is not null").repartition("prefix").sortWithinPartitions("prefix")
              .mapInArrow(_trees, "doc long, first int, windows int"))
     crowded = passages.where("passage is null").select("prefix", "doc", "first", "windows")
-    twice = crowded.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
+    twice = stored(crowded.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix"), "crowded")
     return trees.union(crowded.join(twice, "prefix").select("doc", "first", "windows"))
 
 

@@ -125,8 +125,9 @@ def fresh_name(df: DataFrame, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
-    Later stages restart from the files when executors are lost, and Spark knows the
-    table's size when it chooses how to join it.
+    Later stages restart from the files when executors are lost. Spark knows the table's
+    size when it chooses how to join it, and can split a join's large keys, which it cannot
+    when one side is still being aggregated.
     """
     spark: SparkSession = df.sparkSession
     path = f"{work_dir(spark, name)}/{uuid.uuid4().hex[:8]}"
