@@ -28,7 +28,7 @@ DISCOUNT, PARENT_DISCOUNT = 0.75, 0.7
 STRENGTH, PARENT_STRENGTH = 5.0, 20.0
 SWEEPS, BURN_IN, SAMPLES = 3, 2, 3
 EXACT_CUSTOMERS = 32         # customers seated one by one; later ones arrive in groups
-FREQUENT_WORDS = 1 << 18     # words whose probabilities every task holds (about 17 MB)
+FREQUENT_WORDS = 1 << 17     # most words whose probabilities every task holds (6 MB)
 END = np.uint64(0x5BD1E995A3C59AC3)
 
 COUNTS = [f"n{k}" for k in range(CONTEXTS)]
@@ -170,6 +170,24 @@ def fit_model(texts: DataFrame, text: str = "text") -> tuple[DataFrame, Sizes]:
     return stored(model, "language-model"), sizes
 
 
+def _frequent_words(model: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, totals and log probabilities of the most frequent words, ``FREQUENT_WORDS`` at most.
+
+    The least total is read from a histogram of totals in steps of a sixteenth of an octave.
+    """
+    step = F.floor(F.log2("total") * 16)
+    bars = model.groupBy(step.alias("step")).count().collect()
+    least, words = 0, 0
+    for bar in sorted(bars, reverse=True):
+        words += bar["count"]
+        if words > FREQUENT_WORDS:
+            least = bar["step"] + 1
+            break
+    table = model.where(step >= least).toArrow().sort_by("word")
+    return (table["word"].to_numpy(), table["total"].to_numpy(),
+            np.stack([table[c].to_numpy() for c in CHANCES], 1) if len(table) else np.zeros((0, CONTEXTS), np.float32))
+
+
 SCORED = "doc long, word long, context int, times long, known long, base double, score double"
 
 
@@ -180,9 +198,7 @@ def score_texts(docs: DataFrame, model: DataFrame, sizes: Sizes, key: str = "doc
     """
     total = float(sizes.customers.sum())
     norm = np.log10(total + 0.5 * (sizes.vocabulary + 1)) if total else 0.0
-    frequent = model.orderBy(F.desc("total"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    head = docs.sparkSession.sparkContext.broadcast(
-        (frequent["word"].to_numpy(), frequent["total"].to_numpy(), frequent[CHANCES].to_numpy()))
+    head = docs.sparkSession.sparkContext.broadcast(_frequent_words(model))
 
     def score(batches):
         words, totals, chances = head.value

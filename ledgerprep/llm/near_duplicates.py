@@ -126,14 +126,20 @@ def _similar(batches):
         for s1, w1, s2, w2 in zip(*columns, strict=True):
             sets = np.frombuffer(s1, np.uint64), np.frombuffer(w1, np.int32), np.frombuffer(s2, np.uint64), np.frombuffer(w2, np.int32)
             keep.append(probability_jaccard(*sets) >= SIMILARITY)
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["root", "other"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
+    """Groups (root, other) of the pairs (a, b) whose texts are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("set.shingles").alias("s1"), F.col("set.weights").alias("w1"))
     right = sets.select(F.col("id").alias("b"), F.col("set.shingles").alias("s2"), F.col("set.weights").alias("w2"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(_similar, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").mapInArrow(_similar, "root long, other long")
+
+
+def _moved(rows: DataFrame, step: DataFrame) -> DataFrame:
+    """``rows`` with each ``root`` replaced by the one that ``step`` leads to."""
+    to = step.select(F.col("member").alias("from"), F.col("root").alias("to"))
+    return rows.join(to, F.col("root") == F.col("from"), "left").withColumn("root", F.coalesce("to", "root")).drop("from", "to")
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,31 +158,29 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
                    .select("content", "t.*"), "distinct-texts")
     members = texts.select("id", F.explode("bands").alias("band"))
     shared = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "shared-bands")
-    buckets = stored(members.join(shared, "band"), "buckets")
-    involved = stored(buckets.select("id").distinct(), "involved")
+    involved = stored(members.join(shared, "band").select("id").distinct(), "involved")
     sets = F.arrow_udf(_shingle_sets, "struct<shingles: binary, weights: binary>").asNondeterministic()
     features = stored(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t"))
                       .join(involved, "id", "left_semi").select("id", sets(F.col("t")).alias("set")), "shingle-sets")
 
-    links, roots = None, None
+    buckets = stored(members.join(shared, "band").withColumn("root", F.col("id")), "buckets")
+    moves = None
     for turn in count():
-        grouped = buckets.withColumn("root", F.col("id"))
-        if roots is not None:
-            grouped = buckets.join(roots, F.col("id") == F.col("member"), "left").select(
-                "band", "id", F.coalesce("root", "id").alias("root"))
-        draw = F.struct(F.xxhash64("id", F.lit(turn)), "id", "root")
-        drawn = grouped.groupBy("band").agg(F.min(draw).alias("d"), F.min("root").alias("r1"), F.max("root").alias("r2"))
-        drawn = stored(drawn.where("r1 <> r2").select("band", F.col("d.id").alias("b"), F.col("d.root").alias("other")), "drawn")
-        pairs = grouped.join(drawn, "band").where("root <> other").select(F.col("id").alias("a"), "b").distinct()
+        draw = F.xxhash64("id", F.lit(turn), *([F.col("band")] if turn else []))
+        drawn = buckets.groupBy("band").agg(F.min(F.struct(draw, "id", "root")).alias("d"), F.min("root").alias("low"),
+                                            F.max("root").alias("high")).where("low <> high")
+        drawn = stored(drawn.select("band", F.col("d.id").alias("b"), F.col("d.root").alias("other")), "drawn")
+        open_buckets = buckets.join(drawn, "band")
+        pairs = open_buckets.where("root <> other").groupBy(F.col("id").alias("a"), "b").agg(
+            F.first("root").alias("root"), F.first("other").alias("other"))
         found = stored(_verified(pairs, features), "links")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        roots = stored(connected_components(links), "roots")
-    classes = texts.select("content", F.col("id").alias("first"))
-    if roots is not None:
-        classes = classes.join(roots, F.col("first") == F.col("member"), "left").select(
-            "content", F.coalesce("root", "first").alias("first"))
+        step = stored(connected_components(found, "root", "other"), "roots")
+        buckets = stored(_moved(open_buckets.select("band", "id", "root"), step), "buckets")
+        moves = step if moves is None else stored(_moved(moves, step).union(step.join(moves, "member", "left_anti")), "moves")
+    classes = texts.select("content", F.col("id").alias("root"))
+    classes = (classes if moves is None else _moved(classes, moves)).withColumnRenamed("root", "first")
     known = worded.select("id", "content").join(stored(classes, "text-classes"), "content").select("id", F.col("first").alias("class_id"))
     alone = sketched.where(F.size("bands") == 0).select("id", F.col("id").alias("class_id"))
     return known.union(alone).select(F.col("id").alias(key), "class_id")
