@@ -18,9 +18,6 @@ LABEL_ORDER = (
     "IDENTITY_THEFT",
 )
 
-# A label vocabulary is a handful of rows; refuse anything that is plainly not one.
-MAX_VOCABULARY_ROWS = 10_000
-
 # Characters Python's str.strip() removes: Unicode white space plus the four
 # information separators U+001C..U+001F, which Java's \s does not cover.
 _EDGE_SPACE = r"[\s\x{1C}-\x{1F}]"
@@ -38,9 +35,7 @@ class LabelVocabulary:
     @classmethod
     def from_catalog(cls, catalog: DataFrame) -> "LabelVocabulary":
         """Collect a ``raw_key, label, description`` catalogue (a few rows) to the driver."""
-        rows = catalog.select("raw_key", "label", "description").limit(MAX_VOCABULARY_ROWS + 1).collect()
-        if len(rows) > MAX_VOCABULARY_ROWS:
-            raise ValueError(f"label catalogue has more than {MAX_VOCABULARY_ROWS} rows")
+        rows = catalog.select("raw_key", "label", "description").collect()
         mapping = {r.raw_key: r.label for r in rows}
         descriptions: dict[str, str] = {}
         for r in rows:

@@ -16,6 +16,7 @@ from ledgerprep.operators.ranking import (
     bucket_histogram,
     first_n,
     shuffle_positions,
+    told_apart,
 )
 from ledgerprep.session import checkpoint_root
 
@@ -91,13 +92,14 @@ FLAG_CLASS = "_flag_class"
 
 
 def balance_plan(df: DataFrame, flag_col: str, keys: Sequence[str], seed: int = 42,
-                 unique: bool = False) -> tuple[ClassCounts, DataFrame]:
-    """One aggregate pass: the class counts and the negatives' bucket histogram for sampling.
+                 unique: bool = False) -> tuple[ClassCounts, DataFrame, DataFrame, SeededOrder]:
+    """The class counts, the negatives' bucket histogram, and the rows with an order that tells copies apart.
 
     Buckets depend only on the key, so a histogram by ``(class, bucket)`` serves
     both the counts (summed per class) and the exact sample of negatives.
     """
-    order = SeededOrder(tuple(keys), seed, "sample", unique)
+    columns = len(df.columns)
+    df, order = told_apart(df, SeededOrder(tuple(keys), seed, "sample", unique))
     flag = F.col(flag_col)
     classed = df.withColumn(FLAG_CLASS, F.when(flag == 1, F.lit(1)).when(flag == 0, F.lit(0)))
     hist = bucket_histogram(classed, order, (FLAG_CLASS,))
@@ -105,13 +107,13 @@ def balance_plan(df: DataFrame, flag_col: str, keys: Sequence[str], seed: int =
                  hist.groupBy(FLAG_CLASS).agg(F.sum(COUNT).alias("n")).collect()}
     positives, negatives = per_class.get(1, 0), per_class.get(0, 0)
     other = per_class.get(None, 0)
-    counts = ClassCounts(positives, negatives, other, positives + negatives + other, len(df.columns))
+    counts = ClassCounts(positives, negatives, other, positives + negatives + other, columns)
     negatives_hist = hist.where(F.col(FLAG_CLASS) == 0).select(BUCKET, COUNT, OFFSET)
-    return counts, negatives_hist
+    return counts, negatives_hist, df, order
 
 
 def balance(df: DataFrame, flag_col: str, keys: Sequence[str], seed: int = 42, unique: bool = False,
-            position_col: str = "position", plan: tuple[ClassCounts, DataFrame] | None = None) -> DataFrame:
+            position_col: str = "position", plan: tuple[ClassCounts, DataFrame, DataFrame, SeededOrder] | None = None) -> DataFrame:
     """Every positive plus an equal-size seeded sample of negatives, with a shuffled ``position``.
 
     Raises :class:`BalanceError` when there is no positive or more positives than
@@ -119,14 +121,13 @@ def balance(df: DataFrame, flag_col: str, keys: Sequence[str], seed: int = 42, u
     scan without shuffle except the sample's boundary bucket; the 2P balanced rows
     are checkpointed and shuffled once for their positions.
     """
-    counts, negatives_hist = plan or balance_plan(df, flag_col, keys, seed, unique)
+    counts, negatives_hist, rows, order = plan or balance_plan(df, flag_col, keys, seed, unique)
     check_balance(counts)
-    positives, negatives = split_by_flag(df, flag_col)
-    order = SeededOrder(tuple(keys), seed, "sample", unique)
+    positives, negatives = split_by_flag(rows, flag_col)
     sampled = first_n(negatives, order, counts.positives, hist=negatives_hist)
     checkpoint_root(df.sparkSession)
     both = union_all(positives, sampled).checkpoint(eager=True)
-    return shuffle_positions(both, order.with_salt("shuffle"), position_col)
+    return shuffle_positions(both, order.with_salt("shuffle"), position_col).select(*df.columns, position_col)
 
 
 def keep_probability(positives: int, negatives: int) -> float:

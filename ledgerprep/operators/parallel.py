@@ -3,38 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerprep.session import checkpoint_root
+from ledgerprep.sources.tables import input_paths
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition round-robin when ``df`` has fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a file scan of fewer files than the cluster has cores over all cores.
 
-    Text rendering and tokenising cost far more per row than reading, so a table
-    stored in a few large row groups would otherwise be rendered by a few tasks.
-    A large table already scans into many partitions and is returned unchanged,
-    so no shuffle is added there; streaming inputs are left as they are.
+    Text rendering and tokenising cost far more per row than reading, so a table stored
+    in a few files would otherwise be rendered by a few tasks. Only the list of files is
+    looked at; nothing runs. Streams and other inputs are returned unchanged.
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-# Lookup tables up to this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` checkpointed and marked for broadcast when it has at most ``max_rows`` rows.
-
-    Joining a small lookup table by broadcast keeps the large side where it is, so a
-    key holding a large share of the rows never lands in one task. Above the limit
-    the table is returned unmarked and Spark shuffle-joins it (with AQE skew splits).
-    """
-    checkpoint_root(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 0 < len(input_paths(df)) < cores else df

@@ -15,21 +15,24 @@ uniform whatever the key skew, so:
    inside the few buckets that hold a cut; every other row is placed by comparing
    its bucket with per-stratum boundary buckets, without any shuffle.
 
-Rows with equal keys (re-delivered copies) share a bucket and are numbered inside
-it, and each copy gets its own second hash, so copies are drawn independently.
-Ranks depend only on the rows' content, seed and salt, never on partitioning. The
-input is read twice (histogram, then rows), so it must be deterministic.
+Rows with equal keys (re-delivered copies) are told apart first: by a hash of their
+content, and identical rows by a copy number. Key, content and copy number are hashed
+together, so every copy is drawn on its own and a key with very many copies spreads
+over all buckets. The same hash gives the bucket and the order inside it, so ranks
+depend only on the rows, seed and salt, never on partitioning or the number of
+buckets. The input is read several times, so it must be deterministic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerprep.session import checkpoint_root
+from ledgerprep.sources.tables import written
 
 BUCKET = "_rk_bucket"
 COUNT = "_rk_count"
@@ -37,12 +40,8 @@ OFFSET = "_rk_offset"
 TOTAL = "_rk_total"
 ROW_HASH = "_rk_rowhash"
 COPY = "_rk_copy"
-ORDER_HASH = "_rk_hash"
 IN_BUCKET = "_rk_in_bucket"
 
-# Lookup tables above this many rows are joined by shuffle instead of broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class SeededOrder:
@@ -62,9 +61,40 @@ class SeededOrder:
     def with_salt(self, salt: str) -> "SeededOrder":
         return SeededOrder(self.keys, self.seed, salt, self.unique, self.bits)
 
+    def hash(self) -> Column:
+        return F.xxhash64(F.lit(self.seed), F.lit(self.salt), *[F.col(k) for k in self.keys])
+
     def bucket(self) -> Column:
-        h0 = F.xxhash64(F.lit(self.seed), F.lit(self.salt), *[F.col(k) for k in self.keys])
-        return F.shiftrightunsigned(h0, 64 - self.bits).cast("int")
+        return F.shiftrightunsigned(self.hash(), 64 - self.bits).cast("int")
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """Hash of a row's values and of which of them are missing."""
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.xxhash64(*[F.col(c) for c in columns], missing)
+
+
+def number_copies(df: DataFrame) -> DataFrame:
+    """Add a content hash and a copy number (0, 1, ...) that together identify each row.
+
+    Identical rows are counted in a partial aggregate and multiplied again, so a row
+    repeated very often is one row until then. Rows without copies are not shuffled
+    while the list of repeated hashes is small enough to broadcast.
+    """
+    columns = df.columns
+    hashed = df.withColumn(ROW_HASH, row_hash(columns))
+    repeated = written(hashed.groupBy(ROW_HASH).count().where("count > 1").select(ROW_HASH), "repeated-rows")
+    single = hashed.join(repeated, ROW_HASH, "left_anti").select(*columns, ROW_HASH, F.lit(0).cast("long").alias(COPY))
+    copies = (hashed.join(repeated, ROW_HASH, "left_semi").groupBy(*columns, ROW_HASH).agg(F.count(F.lit(1)).alias(COUNT))
+              .withColumn(COPY, F.explode(F.sequence(F.lit(0).cast("long"), F.col(COUNT) - 1))).drop(COUNT))
+    return single.unionByName(copies)
+
+
+def told_apart(df: DataFrame, order: SeededOrder) -> tuple[DataFrame, SeededOrder]:
+    """``df`` and ``order`` with keys that no two rows share."""
+    if order.unique:
+        return df, order
+    return number_copies(df), replace(order, keys=(*order.keys, ROW_HASH, COPY), unique=True)
 
 
 def _strata_cols(by: Sequence[str]) -> list[Column]:
@@ -96,35 +126,18 @@ def bucket_histogram(df: DataFrame, order: SeededOrder, by: Sequence[str] = ())
 def rank_in_bucket(df: DataFrame, order: SeededOrder, by: Sequence[str] = ()) -> DataFrame:
     """Add ``IN_BUCKET``, the 1-based seeded rank of each row inside its ``(by, bucket)``.
 
-    ``df`` must carry the bucket column. One shuffle on ``(by, bucket)``; both
-    windows below reuse it.
+    ``df`` must carry the bucket column, and ``order`` must be unique. One shuffle on
+    ``(by, bucket)``.
     """
     part = [*by, BUCKET]
     df = df.repartition(*[F.col(c) for c in part])
     keys = [F.col(k) for k in order.keys]
-    if order.unique:
-        ranked_hash = F.xxhash64(F.lit(order.seed), F.lit(order.salt + "#"), *keys)
-        df = df.withColumn(ORDER_HASH, ranked_hash)
-        tie_break = keys
-    else:
-        content = [F.col(c) for c in df.columns if c != BUCKET]
-        df = df.withColumn(ROW_HASH, F.xxhash64(*content))
-        copies = Window.partitionBy(*[F.col(c) for c in part]).orderBy(*keys, F.col(ROW_HASH))
-        df = df.withColumn(COPY, F.row_number().over(copies) - F.rank().over(copies))
-        df = df.withColumn(ORDER_HASH, F.xxhash64(F.lit(order.seed), F.lit(order.salt + "#"), *keys,
-                                                  F.col(ROW_HASH), F.col(COPY)))
-        tie_break = [*keys, F.col(ROW_HASH), F.col(COPY)]
-    within = Window.partitionBy(*[F.col(c) for c in part]).orderBy(F.col(ORDER_HASH), *tie_break)
-    df = df.withColumn(IN_BUCKET, F.row_number().over(within).cast("long"))
-    return df.drop(ORDER_HASH, ROW_HASH, COPY)
-
-
-def _lookup(df: DataFrame, table: DataFrame, on: Sequence[str], max_rows: int | None = None) -> DataFrame:
-    """Join a small checkpointed lookup table, broadcasting it when its size allows.
-
-    ``max_rows`` is a proven upper bound on the table's size (for example ``2**bits``
-    buckets of a single stratum); without one the table is counted first.
-    """
+    within = Window.partitionBy(*[F.col(c) for c in part]).orderBy(order.hash(), *keys)
+    return df.withColumn(IN_BUCKET, F.row_number().over(within).cast("long"))
+
+
+def _lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join a lookup table; Spark broadcasts it when its written size allows."""
     if not on:
         # A single stratum has one row of boundaries: attach its values as literals.
         row = table.first()
@@ -132,9 +145,7 @@ def _lookup(df: DataFrame, table: DataFrame, on: Sequence[str], max_rows: int |
                   for c in table.columns}
         attached = df.withColumns(values)
         return attached if row is not None else attached.limit(0)
-    n = max_rows if max_rows is not None else table.count()
-    right = F.broadcast(table) if n <= MAX_BROADCAST_ROWS else table
-    renamed = right
+    renamed = written(table, "lookup")
     for c in on:
         renamed = renamed.withColumnRenamed(c, f"_rk_key_{c}")
     cond = None
@@ -147,11 +158,11 @@ def _lookup(df: DataFrame, table: DataFrame, on: Sequence[str], max_rows: int |
 
 def seeded_rank(df: DataFrame, order: SeededOrder, by: Sequence[str] = (), out: str = "rank") -> DataFrame:
     """Add ``out``: each row's seeded rank 1..n within its stratum ``by`` (all rows shuffled once)."""
+    columns = df.columns
+    df, order = told_apart(df, order)
     hist = bucket_histogram(df, order, by).select(*by, BUCKET, OFFSET)
-    bound = (1 << order.bits) if not by else None  # one stratum: at most 2**bits buckets
-    rows = _lookup(with_bucket(df, order), hist, [*by, BUCKET], bound)
-    ranked = rank_in_bucket(rows, order, by)
-    return ranked.withColumn(out, F.col(OFFSET) + F.col(IN_BUCKET)).drop(BUCKET, OFFSET, IN_BUCKET)
+    ranked = rank_in_bucket(_lookup(with_bucket(df, order), hist, [*by, BUCKET]), order, by)
+    return ranked.select(*columns, (F.col(OFFSET) + F.col(IN_BUCKET)).alias(out))
 
 
 def shuffle_positions(df: DataFrame, order: SeededOrder, out: str = "position") -> DataFrame:
@@ -168,6 +179,8 @@ def cut_by_rank(df: DataFrame, order: SeededOrder, cuts: Callable[[Column], list
     are part 1, up to the second part 2, the rest part 3. Only rows in a bucket that
     straddles a cut are ranked exactly; the rest are placed by bucket alone.
     """
+    columns = df.columns
+    df, order = told_apart(df, order)
     hist = bucket_histogram(df, order, by)
     k = len(cuts(F.col(TOTAL)))
     lo = F.col(OFFSET) + 1
@@ -187,7 +200,6 @@ def cut_by_rank(df: DataFrame, order: SeededOrder, cuts: Callable[[Column], list
     by_bucket = F.lit(1)
     for i in range(k):
         by_bucket = by_bucket + F.coalesce(bucket >= F.col(f"_rk_after_{i}"), F.lit(False)).cast("int")
-    helper = [TOTAL] + [f"_rk_{kind}_{i}" for i in range(k) for kind in ("after", "edge", "edge_off")]
 
     plain = rows.where(~is_edge).withColumn(out, by_bucket)
     edge = rank_in_bucket(rows.where(is_edge), order, by)
@@ -198,19 +210,22 @@ def cut_by_rank(df: DataFrame, order: SeededOrder, cuts: Callable[[Column], list
     by_rank = F.lit(1)
     for c in cuts(F.col(TOTAL)):
         by_rank = by_rank + (rank > c).cast("int")
-    edge = edge.withColumn(out, by_rank).drop(IN_BUCKET)
-    return plain.unionByName(edge).drop(BUCKET, *helper)
+    edge = edge.withColumn(out, by_rank)
+    return plain.select(*columns, out).unionByName(edge.select(*columns, out))
 
 
 def first_n(df: DataFrame, order: SeededOrder, n: int, hist: DataFrame | None = None) -> DataFrame:
     """Exactly the ``n`` rows of lowest seeded rank; fails if there are fewer rows.
 
     ``hist`` may pass in the histogram of ``df`` under ``order`` (columns bucket,
-    count, offset) when an earlier pass already computed it.
+    count, offset) when an earlier pass already computed it; ``order`` is unique then.
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    hist = bucket_histogram(df, order, ()) if hist is None else hist
+    columns = df.columns
+    if hist is None:
+        df, order = told_apart(df, order)
+        hist = bucket_histogram(df, order, ())
     is_edge = (F.col(OFFSET) < n) & (F.col(OFFSET) + F.col(COUNT) >= n)
     summary = hist.agg(
         F.coalesce(F.sum(COUNT), F.lit(0)).alias("n"),
@@ -220,13 +235,13 @@ def first_n(df: DataFrame, order: SeededOrder, n: int, hist: DataFrame | None =
     if n > available:
         raise ValueError(f"cannot draw {n} rows from {available} without replacement")
     if n == 0:
-        return df.limit(0)
+        return df.select(columns).limit(0)
     edge_bucket, edge_offset = int(summary["edge_bucket"]), int(summary["edge_offset"])
     rows = with_bucket(df, order)
     whole = rows.where(F.col(BUCKET) < edge_bucket)
     part = rank_in_bucket(rows.where(F.col(BUCKET) == edge_bucket), order)
     part = part.where(F.col(IN_BUCKET) <= n - edge_offset).drop(IN_BUCKET)
-    return whole.unionByName(part).drop(BUCKET)
+    return whole.unionByName(part).select(columns)
 
 
 def smallest_distinct(df: DataFrame, col: str, k: int) -> DataFrame:

@@ -28,11 +28,12 @@ SEED = 42
 
 
 def balance_and_write(df: DataFrame, flag_col: str, keys: Sequence[str], out_dir: str, unique: bool = False,
-                      seed: int = SEED) -> DataFrame:
+                      seed: int = SEED, publish: bool = True) -> DataFrame:
     """Balance ``df`` on ``flag_col`` into ``out_dir`` and return the balanced rows read back.
 
-    ``out_dir`` receives ``original`` (the write-once snapshot), ``balanced`` (Parquet,
-    for later jobs) and ``balanced_csv`` (headed CSV in position order).
+    ``out_dir`` receives ``balanced`` (Parquet, for later jobs). With ``publish`` it also
+    receives ``original`` (the write-once snapshot) and ``balanced_csv`` (headed CSV in
+    position order); jobs that only go on from the balanced rows do without.
     """
     check_output_apart(df, out_dir)
     plan = bal.balance_plan(df, flag_col, keys, seed, unique)
@@ -40,10 +41,13 @@ def balance_and_write(df: DataFrame, flag_col: str, keys: Sequence[str], out_dir
     log.info("before balancing: %d positives, %d negatives, %d other, shape (%d, %d)",
              before.positives, before.negatives, before.other, before.total, before.columns)
     bal.check_balance(before)
-    snapshot(df, f"{out_dir}/original")
+    if publish:
+        snapshot(df, f"{out_dir}/original")
     balanced = bal.balance(df, flag_col, keys, seed, unique, plan=plan)
     balanced.write.parquet(f"{out_dir}/balanced")
     stored = df.sparkSession.read.parquet(f"{out_dir}/balanced")
+    if not publish:
+        return stored
     write_csv(stored, f"{out_dir}/balanced_csv", order_by=["position"])
     after = bal.collect_class_counts(stored.drop("position"), flag_col)
     log.info("after balancing: %d positives, %d negatives, shape (%d, %d)",
@@ -54,12 +58,13 @@ def balance_and_write(df: DataFrame, flag_col: str, keys: Sequence[str], out_dir
 def balanced_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The transactions balanced on ``is_fraud`` (written under a new work folder)."""
     out_dir = out_dir or work_dir(spark, "balanced-payments")
-    return balance_and_write(payments(spark, data_dir), "is_fraud", ["transaction_id"], out_dir)
+    return balance_and_write(payments(spark, data_dir), "is_fraud", ["transaction_id"], out_dir, publish=False)
 
 
 def run_balance_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the transactions 50/50 on ``is_fraud``, keeping the original once."""
-    return balanced_payments(spark, data_dir)
+    return balance_and_write(payments(spark, data_dir), "is_fraud", ["transaction_id"],
+                             work_dir(spark, "balanced-payments"))
 
 
 def run_balance_transfers_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ledgerprep.sources.corpus import (
     write_json_lines,
 )
 from ledgerprep.sources.csv_files import read_csv, write_csv
-from ledgerprep.sources.snapshot import snapshot
+from ledgerprep.sources.snapshot import read_snapshot, snapshot
 from ledgerprep.sources.tables import read_table
 
 log = logging.getLogger("ledgerprep")
@@ -35,7 +35,7 @@ def run_snapshot_once(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "snapshot")
     snapshot(payments(spark, data_dir), path)
     snapshot(read_table(spark, data_dir, TRANSFERS), path)
-    return spark.read.parquet(path)
+    return read_snapshot(spark, path)
 
 
 def run_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

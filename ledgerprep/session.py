@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ledgerprep-ckpt-")
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(root)
@@ -64,11 +66,9 @@ def scaled_conf(total_cores: int, input_bytes: int, target_partition_bytes: int
     Shuffles start with enough partitions that each holds about
     ``target_partition_bytes`` of input (at least three per core); AQE then merges
     small ones and splits skewed ones at run time. Scans split files at 256 MiB.
-    The count is capped at 200,000, beyond which per-map shuffle bookkeeping costs
-    more than larger partitions do.
     """
     by_size = -(-input_bytes // target_partition_bytes)
-    partitions = min(max(3 * total_cores, by_size, 8), 200_000)
+    partitions = max(3 * total_cores, by_size, 8)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),

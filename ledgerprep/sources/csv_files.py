@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,27 +65,41 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, m
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV written by :func:`write_csv`: empty field null, ``""`` the empty string.
 
-    With a schema, ids stay text (leading zeros kept). Without one the types are inferred.
+    With a schema, columns are found by their header name, in any order; ids stay text
+    (leading zeros kept), and an absent column is null. Without one the types are inferred.
     """
     reader = spark.read.options(**_READ_OPTIONS)
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    df = reader.csv(path)
+        raw = reader.csv(path)
+        return raw.select(*[_typed(F.when(F.col(f"`{f.name}`") != _EMPTY_SENTINEL, F.col(f"`{f.name}`")), f,
+                                   F.col(f"`{f.name}`") == _EMPTY_SENTINEL)
+                            if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in schema.fields])
+    df = reader.option("inferSchema", "true").csv(path)
     return df.select(*[
         F.when(F.col(f.name) == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in df.schema.fields])
 
 
+def _typed(value: Column, field: T.StructField, is_empty: Column) -> Column:
+    if isinstance(field.dataType, T.StringType):
+        return F.when(is_empty, F.lit("")).otherwise(value).alias(field.name)
+    return value.cast(field.dataType).alias(field.name)
+
+
 def read_csv_with_na(spark: SparkSession, path: str, schema: T.StructType,
                      na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
-    """Read a headed CSV as text, turn whole-field missing tokens into null, then cast to ``schema``."""
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.options(**{**_READ_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}).schema(as_text).csv(path)
+    """Read a headed CSV as text, turn whole-field missing tokens into null, then cast to ``schema``.
+
+    Columns are found by header name. The result has only those that the file has, so a
+    narrative can tell an absent column from a missing cell; columns outside ``schema`` are left out.
+    """
+    raw = spark.read.options(**{**_READ_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}).csv(path)
     cols = []
     for f in schema.fields:
+        if f.name not in raw.columns:
+            continue
         value = F.when(~F.col(f.name).isin(list(na_values)), F.col(f.name))
         if not isinstance(f.dataType, T.StringType):
             value = F.trim(value).try_cast(f.dataType)

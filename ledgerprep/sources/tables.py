@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerprep.session import table_path
+from ledgerprep.session import table_path, work_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +12,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the work folder and read back, so that Spark knows its size in bytes."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system it lies on (Hadoop's default without a scheme)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
 def _norm(path: str) -> str:
     path = path.rstrip("/")
     for prefix in ("file://", "file:"):

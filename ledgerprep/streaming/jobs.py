@@ -11,6 +11,7 @@ of its input with an ``availableNow`` trigger and return the sink's final rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +31,20 @@ from ledgerprep.sources import csv_exports
 from ledgerprep.sources.tables import list_dir, path_exists, read_table
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table of the data folder as a stream of arriving files (schema declared from the table).
 
     The table may be one file or a folder of files; new files matching it are
-    picked up as they land, ``files_per_batch`` at a time.
+    picked up as they land: all at once, or ``files_per_batch`` at a time.
     """
     schema = read_table(spark, data_dir, name).schema
     path = table_path(data_dir, name)
     if not any(ch in path for ch in "*?["):
         path = path[:-1] + "[" + path[-1] + "]"  # a glob, so a single-file table streams too
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("basePath", data_dir).parquet(path))
+    reader = spark.readStream.schema(schema).option("basePath", data_dir)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def run_to_end(stream: DataFrame, sink: Callable, checkpoint: str) -> None:
@@ -206,7 +209,8 @@ def run_stream_csv_ingest(spark: SparkSession, data_dir: str, root: str | None =
                                                                         "file_name", "left_semi"))
         lines = lines.dropDuplicates(["file_name", "line_no"])
         parsed = csv_exports.parse_lines(lines).select(*csv_exports.PARSED_COLUMNS).persist()
-        csv_exports.quarantine_of(parsed).write.mode("append").parquet(f"{bad_dir}/{tag}")
+        if not path_exists(spark, f"{bad_dir}/{tag}/_SUCCESS"):  # else written before a stop
+            csv_exports.quarantine_of(parsed).write.mode("append").parquet(f"{bad_dir}/{tag}")
         csv_exports.rows_of(parsed).write.mode("append").parquet(f"{rows_dir}/{tag}")
         parsed.unpersist()
         batch.unpersist()
@@ -242,13 +246,13 @@ def run_stream_balance(spark: SparkSession, data_dir: str, root: str | None = No
         take = max(0, min(pos_total + counts.positives - neg_total, counts.negatives))
         order = SeededOrder(("transaction_id",), seed, f"stream:{batch_id}")
         kept = positives.unionByName(first_n(negatives, order, take))
-        kept.write.mode("append").parquet(f"{rows_dir}/{tag}")
-        spark.createDataFrame([(pos_total + counts.positives, neg_total + take)],
-                              "positives bigint, negatives bigint").write.mode("append").parquet(f"{counts_dir}/{tag}")
+        attempt = f"{rows_dir}/{tag}-{uuid.uuid4().hex[:12]}"  # counts only once the line below names it
+        kept.write.parquet(attempt)
+        spark.createDataFrame([(pos_total + counts.positives, neg_total + take, attempt)],
+                              "positives bigint, negatives bigint, rows string").write.mode("append").parquet(f"{counts_dir}/{tag}")
 
     stream = read_stream(spark, data_dir, PAYMENTS)
     run_to_end(stream, lambda w: w.foreachBatch(balance_batch).start(), f"{root}/checkpoint")
-    if not list_dir(spark, rows_dir):
-        return read_table(spark, data_dir, PAYMENTS).limit(0)
-    return spark.read.parquet(rows_dir).drop("batch")
+    finished = [r["rows"] for r in spark.read.parquet(counts_dir).collect()] if list_dir(spark, counts_dir) else []
+    return spark.read.parquet(*finished) if finished else read_table(spark, data_dir, PAYMENTS).limit(0)
 

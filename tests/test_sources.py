@@ -12,7 +12,7 @@ from ledgerprep.sources.corpus import (
     write_corpus,
 )
 from ledgerprep.sources.csv_files import read_csv, write_csv
-from ledgerprep.sources.snapshot import snapshot
+from ledgerprep.sources.snapshot import read_snapshot, snapshot
 
 HEADER = ",".join(TRANSACTION_COLUMNS)
 
@@ -76,7 +76,7 @@ def test_snapshot_is_write_once(spark, scratch):
     b = spark.createDataFrame([(2,), (3,)], "y int")
     assert snapshot(a, scratch) is True
     assert snapshot(b, scratch) is False
-    assert [tuple(r) for r in spark.read.parquet(scratch).collect()] == [(1,)]
+    assert [tuple(r) for r in read_snapshot(spark, scratch).collect()] == [(1,)]
 
 
 def test_corpus_versions_replace_and_missing(spark, scratch):
