@@ -28,12 +28,14 @@ SEED = 42
 
 
 def balance_and_write(df: DataFrame, flag_col: str, keys: Sequence[str], out_dir: str, unique: bool = False,
-                      seed: int = SEED, publish: bool = True) -> DataFrame:
+                      seed: int = SEED, publish: bool = True, original: DataFrame | None = None,
+                      original_dir: str | None = None) -> DataFrame:
     """Balance ``df`` on ``flag_col`` into ``out_dir`` and return the balanced rows read back.
 
     ``out_dir`` receives ``balanced`` (Parquet, for later jobs). With ``publish`` it also
-    receives ``original`` (the write-once snapshot) and ``balanced_csv`` (headed CSV in
-    position order); jobs that only go on from the balanced rows do without.
+    receives ``balanced_csv`` (headed CSV in position order), and ``original_dir``
+    (``original`` in ``out_dir`` unless given) the write-once snapshot of ``original`` (``df``
+    unless given); jobs that only go on from the balanced rows do without.
     """
     check_output_apart(df, out_dir)
     plan = bal.balance_plan(df, flag_col, keys, seed, unique)
@@ -42,7 +44,7 @@ def balance_and_write(df: DataFrame, flag_col: str, keys: Sequence[str], out_dir
              before.positives, before.negatives, before.other, before.total, before.columns)
     bal.check_balance(before)
     if publish:
-        snapshot(df, f"{out_dir}/original")
+        snapshot(df if original is None else original, original_dir or f"{out_dir}/original")
     balanced = bal.balance(df, flag_col, keys, seed, unique, plan=plan)
     balanced.write.parquet(f"{out_dir}/balanced")
     stored = df.sparkSession.read.parquet(f"{out_dir}/balanced")

@@ -79,5 +79,5 @@ def log_label_distribution(labelled: DataFrame, label_col: str = "label") -> Non
     """Log rows per label, most frequent first (one small aggregate)."""
     from ledgerprep.operators.profiles import label_distribution
 
-    for row in label_distribution(labelled, label_col).collect():
+    for row in label_distribution(labelled, label_col).toLocalIterator():
         log.info("label %s: %d rows", row["label"], row["n_rows"])

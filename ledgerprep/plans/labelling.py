@@ -15,6 +15,7 @@ from ledgerprep.functions.labels import clean_labels
 from ledgerprep.functions.prompts import system_prompt_text, with_narrative
 from ledgerprep.functions.text import with_field_text
 from ledgerprep.operators import balancing, conversations, profiles
+from ledgerprep.operators.card_history import card_history
 from ledgerprep.plans.common import (
     build_corpus,
     payments,
@@ -68,6 +69,11 @@ def run_flag_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.flag_type_conflicts(payments(spark, data_dir), vocabulary(spark, data_dir))
 
 
+def run_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment with its card's recent history, which tells card testing and takeovers from normal use."""
+    return card_history(payments(spark, data_dir))
+
+
 def run_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions were delivered more than once, and whether their copies agree."""
     return profiles.duplicate_deliveries(payments(spark, data_dir))

@@ -88,6 +88,11 @@ def _typed(value: Column, field: T.StructField, is_empty: Column) -> Column:
     return value.cast(field.dataType).alias(field.name)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of a headed CSV as the text that the file holds."""
+    return spark.read.options(**{**_READ_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}).csv(path)
+
+
 def read_csv_with_na(spark: SparkSession, path: str, schema: T.StructType,
                      na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
     """Read a headed CSV as text, turn whole-field missing tokens into null, then cast to ``schema``.
@@ -95,7 +100,7 @@ def read_csv_with_na(spark: SparkSession, path: str, schema: T.StructType,
     Columns are found by header name. The result has only those that the file has, so a
     narrative can tell an absent column from a missing cell; columns outside ``schema`` are left out.
     """
-    raw = spark.read.options(**{**_READ_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}).csv(path)
+    raw = read_csv_text(spark, path)
     cols = []
     for f in schema.fields:
         if f.name not in raw.columns:

@@ -25,6 +25,7 @@ from ledgerprep.operators.feed import tokenize
 from ledgerprep.operators.ranking import SeededOrder, first_n
 from ledgerprep.plans.common import CSV_LINES, PAYMENTS, TRANSFERS, vocabulary, with_canonical_label
 from ledgerprep.plans.common import with_training_text
+from ledgerprep.plans.csv_jobs import warn_of_missing_labels
 from ledgerprep.plans.storage import inference_requests
 from ledgerprep.session import table_path, work_dir
 from ledgerprep.sources import csv_exports
@@ -192,10 +193,12 @@ def run_stream_csv_ingest(spark: SparkSession, data_dir: str, root: str | None =
     """Export files ingested as they land, with headers checked and bad lines quarantined beside the rows.
 
     Headers seen in earlier batches are kept in a table, so a file whose lines span
-    batches still finds its header.
+    batches still finds its header. ``header_checks`` tells for each header whether it has
+    the label columns, which narrative columns it lacks and which columns are unknown.
     """
     root = root or work_dir(spark, "stream-csv")
     heads_dir, rows_dir, bad_dir = f"{root}/headers", f"{root}/rows", f"{root}/quarantine"
+    checks_dir = f"{root}/header_checks"
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id:012d}"
@@ -204,10 +207,13 @@ def run_stream_csv_ingest(spark: SparkSession, data_dir: str, root: str | None =
         batch = batch.persist()
         if not path_exists(spark, f"{heads_dir}/{tag}/_SUCCESS"):
             batch.where(F.col("line_no") == 1).write.mode("append").parquet(f"{heads_dir}/{tag}")
-        seen = spark.read.parquet(heads_dir).drop("batch")
-        lines = batch.where(F.col("line_no") > 1).unionByName(seen.join(batch.select("file_name").distinct(),
-                                                                        "file_name", "left_semi"))
-        lines = lines.dropDuplicates(["file_name", "line_no"])
+        if not path_exists(spark, f"{checks_dir}/{tag}/_SUCCESS"):
+            checks = csv_exports.header_check(batch.where(F.col("line_no") == 1)).drop("n_lines")
+            checks.write.mode("append").parquet(f"{checks_dir}/{tag}")
+            warn_of_missing_labels(spark.read.parquet(f"{checks_dir}/{tag}"))
+        seen = spark.read.parquet(heads_dir).drop("batch").dropDuplicates(["file_name"])
+        seen = seen.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+        lines = batch.where(F.col("line_no") > 1).unionByName(seen)
         parsed = csv_exports.parse_lines(lines).select(*csv_exports.PARSED_COLUMNS).persist()
         if not path_exists(spark, f"{bad_dir}/{tag}/_SUCCESS"):  # else written before a stop
             csv_exports.quarantine_of(parsed).write.mode("append").parquet(f"{bad_dir}/{tag}")
