@@ -49,9 +49,3 @@ NARRATIVE_FIELDS = (
 )
 
 NARRATIVE_COLUMNS = tuple(column for _, column in NARRATIVE_FIELDS)
-
-TRANSFER_COLUMNS = (
-    "transfer_id", "booked_at", "step", "channel", "amount", "payer_account",
-    "payee_account", "payer_balance_before", "payer_balance_after",
-    "payee_balance_before", "payee_balance_after", "memo", "isFraud",
-)
