@@ -8,6 +8,7 @@ and logs the flag counts before and after together with the table's shape.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,17 +64,23 @@ def balanced_payments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return balance_and_write(payments(spark, data_dir), "is_fraud", ["transaction_id"], out_dir, publish=False)
 
 
-def run_balance_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance the transactions 50/50 on ``is_fraud``, keeping the original once."""
-    return balance_and_write(payments(spark, data_dir), "is_fraud", ["transaction_id"],
-                             work_dir(spark, "balanced-payments"))
+def run_balance_payments_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Balance the transactions 50/50 on ``is_fraud``, keeping the original once.
+
+    Runs given the same ``root`` share the original kept in ``root/original``.
+    """
+    return _balance_job(payments(spark, data_dir), "is_fraud", "transaction_id", "payments", root)
+
+
+def run_balance_transfers_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Balance the account transfers 50/50 on ``isFraud``, keeping the original once, as for payments."""
+    return _balance_job(read_table(spark, data_dir, TRANSFERS), "isFraud", "transfer_id", "transfers", root, unique=True)
 
 
-def run_balance_transfers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance the account transfers 50/50 on ``isFraud``, keeping the original once."""
-    transfers = read_table(spark, data_dir, TRANSFERS)
-    return balance_and_write(transfers, "isFraud", ["transfer_id"], work_dir(spark, "balanced-transfers"),
-                             unique=True)
+def _balance_job(df: DataFrame, flag_col: str, key: str, name: str, root: str | None, unique: bool = False) -> DataFrame:
+    run = f"balanced-{uuid.uuid4().hex[:12]}"
+    root = root or work_dir(df.sparkSession, name)
+    return balance_and_write(df, flag_col, [key], f"{root}/{run}", unique=unique, original_dir=f"{root}/original")
 
 
 def run_sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:

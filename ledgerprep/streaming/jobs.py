@@ -21,6 +21,7 @@ from ledgerprep.functions.labels import LabelVocabulary
 from ledgerprep.ml.classifier import FraudClassifier
 from ledgerprep.ml.transfers import TransferModel
 from ledgerprep.operators import balancing as bal
+from ledgerprep.operators.card_history import DAY, event_time
 from ledgerprep.operators.feed import tokenize
 from ledgerprep.operators.ranking import SeededOrder, first_n
 from ledgerprep.plans.common import CSV_LINES, PAYMENTS, TRANSFERS, vocabulary, with_canonical_label
@@ -31,6 +32,19 @@ from ledgerprep.session import table_path, work_dir
 from ledgerprep.sources import csv_exports
 from ledgerprep.sources.tables import list_dir, path_exists, read_table
 
+ARRIVALS = "payment_arrivals"
+
+# Deliveries more than 24 hours after their payment, per UTC day of the payment.
+LATE_ARRIVALS_SQL = r"""
+WITH paid AS (
+  SELECT epoch_us(arrived_at) AS arrived, epoch_us(CAST(
+    CASE WHEN regexp_matches("timestamp", '(Z|[+-]\d\d:?\d\d)$') THEN "timestamp" ELSE "timestamp" || 'Z' END
+    AS TIMESTAMPTZ)) AS paid_at
+  FROM payment_arrivals)
+SELECT DATE '1970-01-01' + CAST(paid_at // 86400000000 AS INTEGER) AS day, count(*) AS n_late
+FROM paid WHERE arrived - paid_at > 86400000000 GROUP BY day
+"""
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table of the data folder as a stream of arriving files (schema declared from the table).
@@ -134,6 +148,18 @@ def run_stream_class_counts(spark: SparkSession, data_dir: str, root: str | None
                           for c in ("positives", "negatives", "other", "total")])
 
 
+def run_stream_late_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running number of deliveries per UTC day of payment that arrive more than 24 hours late.
+
+    There is no watermark, so a delivery counts however late it is; state is one row per day.
+    """
+    out, ckpt = _dirs(spark, "stream-late", root)
+    paid = F.unix_micros(event_time(F.col("timestamp")))
+    late = read_stream(spark, data_dir, ARRIVALS).where(F.unix_micros("arrived_at") - paid > DAY)
+    counts = late.groupBy(F.date_from_unix_date(F.floor(paid / DAY).cast("int")).alias("day")).agg(F.count("*").alias("n_late"))
+    return running_totals(counts, out, ckpt, "day date, n_late bigint").orderBy("day")
+
+
 def run_stream_truncation_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running per-label counts of arriving training texts over the 512-token cap."""
     out, ckpt = _dirs(spark, "stream-truncation", root)
@@ -164,7 +190,7 @@ def run_stream_classify(spark: SparkSession, data_dir: str, root: str | None = N
 
     root = root or work_dir(spark, "stream-classify")
     model_dir = f"{root}/model"
-    if not path_exists(spark, f"{model_dir}/pipeline/metadata/_SUCCESS"):
+    if not FraudClassifier.is_saved(spark, model_dir):
         train_phase1_model(spark, data_dir, model_dir)
     model = FraudClassifier.load(spark, model_dir)
     out, ckpt = _dirs(spark, "stream-classify", root)

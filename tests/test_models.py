@@ -3,9 +3,10 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerprep.ml.classifier import FraudClassifier, fit_classifier, overall_accuracy
+from ledgerprep.ml.classifier import FraudClassifier, UnknownLabelError, fit_classifier, overall_accuracy
 from ledgerprep.plans.training import fit_phases, train_with_checkpoints
 
 LABELS = ("CLEAN", "CARD_TESTING", "MONEY_LAUNDERING_RING")
@@ -46,14 +47,24 @@ def test_warm_start_not_worse_than_cold(spark):
     assert overall_accuracy(warm, phase3) >= overall_accuracy(cold, phase3)
 
 
-def test_phases_resume_skips_saved_phases(spark, scratch):
+def test_phases_resume_after_a_stop_and_a_cut_off_save(spark, scratch):
     df = _learnable(spark, 300)
-    first = fit_phases(df, LABELS, scratch)
+    odd = df.limit(3).withColumns({"label": F.lit("REFUND_ABUSE"), "phase": F.lit(1)})
+    df = df.union(odd)
+    assert fit_phases(df, LABELS, scratch, stop_after=1) == {1: "trained", 2: "not reached", 3: "not reached"}
+    # What a stop during the save of phase 2 leaves behind: a pipeline without the note that names it.
+    shutil.copytree(f"{scratch}/phase-1", f"{scratch}/phase-2", ignore=shutil.ignore_patterns("labels"))
+    assert fit_phases(df, LABELS, scratch) == {1: "skipped", 2: "trained", 3: "trained"}
     stamp = os.path.getmtime(os.path.join(scratch, "phase-2", "labels"))
-    again = fit_phases(df, LABELS, scratch)
-    assert first == again
+    assert fit_phases(df, LABELS, scratch) == {1: "skipped", 2: "skipped", 3: "skipped"}
     assert os.path.getmtime(os.path.join(scratch, "phase-2", "labels")) == stamp
-    assert [r[3] for r in first] == [None, 1, 2]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/phase-1/rejected").collect()] == [("REFUND_ABUSE", 3)]
+    assert spark.read.parquet(f"{scratch}/phase-2/rejected").isEmpty()
+
+
+def test_strict_fit_refuses_unknown_labels(spark):
+    with pytest.raises(UnknownLabelError, match="MONEY_LAUNDERING_RING"):
+        fit_classifier(_learnable(spark, 30), LABELS[:2], strict=True)
 
 
 def test_checkpoint_resume_matches_uninterrupted_run(spark, scratch):
