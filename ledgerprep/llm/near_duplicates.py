@@ -25,6 +25,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
+DRAWS = 4            # texts drawn per bucket in the first round; each round draws so many times more
 
 
 def weighted_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,10 +146,12 @@ def _moved(rows: DataFrame, step: DataFrame) -> DataFrame:
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``class_id``, the smallest key of the document's group of near duplicates.
 
-    Equal texts are one text from the start. In each band's bucket, one text drawn at random
-    is compared with those not yet in its group; rounds with new draws go on until one finds
-    no new link, so buckets are never paired with themselves. Texts without words, null ones
-    included, are alone in their class.
+    Equal texts are one text from the start. In each band's bucket, a few texts drawn at
+    random are compared with all those not yet in their group, and then leave the bucket.
+    Rounds with more and more draws go on until every bucket has one group or no text left,
+    so no pair that shares a bucket is missed, while texts that a first draw has joined are
+    not compared with each other. Texts without words, null ones included, are alone in
+    their class.
     """
     sketch = F.arrow_udf(_bands, "struct<content: binary, bands: array<bigint>>").asNondeterministic()
     sketched = stored(docs.select(F.col(key).cast("long").alias("id"), sketch(F.col(text)).alias("s"))
@@ -166,18 +169,22 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     buckets = stored(members.join(shared, "band").withColumn("root", F.col("id")), "buckets")
     moves = None
     for turn in count():
-        draw = F.xxhash64("id", F.lit(turn), *([F.col("band")] if turn else []))
-        drawn = buckets.groupBy("band").agg(F.min(F.struct(draw, "id", "root")).alias("d"), F.min("root").alias("low"),
-                                            F.max("root").alias("high")).where("low <> high")
-        drawn = stored(drawn.select("band", F.col("d.id").alias("b"), F.col("d.root").alias("other")), "drawn")
-        open_buckets = buckets.join(drawn, "band")
-        pairs = open_buckets.where("root <> other").groupBy(F.col("id").alias("a"), "b").agg(
+        mixed = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"),
+                                            F.max("root").alias("high")).where("low <> high").select("band", "n")
+        chance = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
+        rest = stored(buckets.join(mixed, "band").select("band", "id", "root", (chance * F.col("n") < DRAWS ** (turn + 1)).alias("drawn")),
+                      "mixed-buckets")
+        if rest.isEmpty():
+            break
+        drawn = rest.where("drawn").select("band", F.col("id").alias("b"), F.col("root").alias("other"))
+        pairs = rest.join(drawn, "band").where("root <> other and (not drawn or id < b)").groupBy(F.col("id").alias("a"), "b").agg(
             F.first("root").alias("root"), F.first("other").alias("other"))
         found = stored(_verified(pairs, features), "links")
+        buckets = rest.where("not drawn").select("band", "id", "root")
         if found.isEmpty():
-            break
+            continue
         step = stored(connected_components(found, "root", "other"), "roots")
-        buckets = stored(_moved(open_buckets.select("band", "id", "root"), step), "buckets")
+        buckets = stored(_moved(buckets, step), "buckets")
         moves = step if moves is None else stored(_moved(moves, step).union(step.join(moves, "member", "left_anti")), "moves")
     classes = texts.select("content", F.col("id").alias("root"))
     classes = (classes if moves is None else _moved(classes, moves)).withColumnRenamed("root", "first")

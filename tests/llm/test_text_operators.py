@@ -67,6 +67,20 @@ def test_near_duplicate_classes(docs):
     assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 9, 10: 10, 11: 11, 12: 12}
 
 
+def test_near_duplicates_are_found_among_many_different_texts_in_one_bucket(spark, monkeypatch):
+    import pyarrow as pa
+
+    def one_bucket(texts: pa.Array) -> pa.Array:
+        return pa.array([{"content": t.encode(), "bands": [7]} for t in texts.to_pylist()],
+                        pa.struct([("content", pa.binary()), ("bands", pa.list_(pa.int64()))]))
+
+    monkeypatch.setattr(near_duplicates, "_bands", one_bucket)
+    rows = {i: _prose(100 + i % 60, 100) + " end" * (i // 60) for i in range(64)}
+    df = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(df).collect()}
+    assert found == {i: i % 60 for i in range(64)}
+
+
 def test_probability_jaccard_matches_its_definition():
     import numpy as np
 
