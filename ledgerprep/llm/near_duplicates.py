@@ -194,9 +194,16 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, unchanged."""
-    others = stored(duplicate_classes(docs).where("doc_id <> class_id").select("doc_id"), "copies")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates, unchanged.
+
+    Of several rows with the same id and text, one is kept.
+    """
+    classes = stored(duplicate_classes(docs), "classes")
+    others = classes.where("doc_id <> class_id").select("doc_id")
+    again = stored(classes.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-rows")
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(again, "doc_id", "left_anti").union(once.select(docs.columns)).select(docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,13 @@ def test_near_duplicates_are_found_among_many_different_texts_in_one_bucket(spar
     assert found == {i: i % 60 for i in range(64)}
 
 
+def test_a_document_delivered_twice_keeps_its_text(spark):
+    rows = [(k, t, "a", "s", len(t), "q", 1) for k, t in ((1, _prose(31, 90)), (1, _prose(31, 90)), (2, _prose(32, 90)))]
+    kept = near_duplicates.keep_one_of_each(spark, spark.createDataFrame(rows, DOCS), "")
+    found = repeats.drop_repeats(spark, kept, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found) == [(1, _prose(31, 90)), (2, _prose(32, 90))]
+
+
 def test_probability_jaccard_matches_its_definition():
     import numpy as np
 
