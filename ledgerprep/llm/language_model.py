@@ -1,13 +1,14 @@
 """A hierarchical Pitman-Yor language model over a whole corpus.
 
-Words are dishes in restaurants. There is one restaurant for each kind of preceding word,
-and all of them share one parent, the restaurant of words without context, whose own parent
-spreads its probability evenly over the vocabulary. Gibbs sampling reseats the customers;
-the predictive probabilities of several seatings are averaged.
-
-Given the sizes of the restaurants, the seating of one word does not depend on other words,
-so every sweep runs over all words in parallel and only the sizes are exchanged between
-sweeps. The texts are scored with the frequent words at hand and a join for the others.
+Words are dishes in restaurants. There is one restaurant for each preceding word, and all of
+them share one parent, the restaurant of words without context, whose own parent spreads its
+probability evenly over the vocabulary. Customers are reseated in sweeps; the last seating is
+the average of several.
+
+Given the sizes of the restaurants, the seating of one pair of words does not depend on other
+pairs, so every sweep runs over all pairs in parallel and only the sizes are exchanged between
+sweeps. A pair that occurs once has one table and never moves. The texts are scored with the
+frequent words and pairs at hand and a join for the others.
 """
 
 from __future__ import annotations
@@ -23,72 +24,67 @@ from pyspark.sql import functions as F
 from ledgerprep.llm.words import ASCII_LOWER, Words, as_bytes, find_words, mix, slices, stored
 from ledgerprep.sources.tables import read_table
 
-CONTEXTS = 8
 DISCOUNT, PARENT_DISCOUNT = 0.75, 0.7
 STRENGTH, PARENT_STRENGTH = 5.0, 20.0
-SWEEPS, BURN_IN, SAMPLES = 3, 2, 3
+SWEEPS, SAMPLES = 3, 3
 EXACT_CUSTOMERS = 32         # customers seated one by one; later ones arrive in groups
-FREQUENT_WORDS = 1 << 17     # most words whose probabilities every task holds (6 MB)
+FREQUENT_WORDS = 1 << 17     # most words whose probabilities every task holds (4 MB)
+FREQUENT_PAIRS = 1 << 20     # most pairs of words that every task holds (16 MB)
 END = np.uint64(0x5BD1E995A3C59AC3)
 
-COUNTS = [f"n{k}" for k in range(CONTEXTS)]
-CHANCES = [f"p{k}" for k in range(CONTEXTS)]
-
-# Kind of context by the last byte of the preceding word: sentence ends, other marks and
-# digits, and groups of letters that end words of different form. 0 is the start of a text.
-KINDS = np.full(256, 2, np.uint8)
-KINDS[list(b".!?")] = 1
-for _kind, _letters in enumerate((b"e", b"snm", b"aoiu", b"rtdl"), 3):
-    KINDS[list(_letters)] = _kind
-KINDS[[c for c in range(97, 123) if KINDS[c] == 2]] = 7
-
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, context and text index of every token: the words in lower case (A-Z), then an end."""
+    """Hash, preceding hash and text index of every token: the words in lower case (A-Z), then an end.
+
+    A text's first token follows an end.
+    """
     w: Words = find_words([t.translate(ASCII_LOWER) for t in texts])
-    n = len(w.hash) + len(texts)
-    owner = np.concatenate([w.text_of, np.arange(len(texts))])
-    place = np.arange(len(w.hash)) + w.text_of
-    ends = w.first[1:] + np.arange(len(texts))
-    words, before = np.full(n, END, np.uint64), np.zeros(n + 1, np.uint8)
-    words[place] = w.hash
-    before[place + 1] = KINDS[w.data[w.end - 1]] if len(place) else 0
-    before[ends + 1] = 0
-    return words, before[:n], np.sort(owner)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Times that each word follows each context, summed over a batch of texts."""
+    words = np.full(len(w.hash) + len(texts), END, np.uint64)
+    words[np.arange(len(w.hash)) + w.text_of] = w.hash
+    before = np.concatenate([[END], words])[:len(words)]
+    return words, before, np.repeat(np.arange(len(texts)), np.diff(w.first) + 1)
+
+
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + words)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Times that each word follows each other one, summed over a batch of texts."""
     for batch in batches:
         parts = [tokens(group)[:2] for group in slices(as_bytes(batch["text"]))]
         if not parts:
             continue
-        words, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        counts = np.bincount(place * CONTEXTS + np.concatenate([p[1] for p in parts]), minlength=len(words) * CONTEXTS)
-        counts = counts.reshape(-1, CONTEXTS)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *(pa.array(c) for c in counts.T)],
-                                         names=["word", *COUNTS])
+        words, before = (np.concatenate(p) for p in zip(*parts, strict=True))
+        _, at, times = np.unique(_pair_keys(before, words), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(words[at].view(np.int64)), pa.array(times)],
+                                         names=["before", "word", "n"])
 
 
 class Sizes(NamedTuple):
-    """Customers and tables of the context restaurants and of their parent, and the vocabulary."""
+    """Customers of all context restaurants, customers and tables of their parent, and the vocabulary."""
 
-    customers: np.ndarray
-    tables: np.ndarray
+    customers: int
     parent_customers: float
     parent_tables: float
     vocabulary: int
 
-    def escape(self) -> np.ndarray:
-        """Probability of asking the parent, by context."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
+    def unknown(self) -> float:
+        """Probability of one word outside the vocabulary, without context."""
+        escape = (PARENT_STRENGTH + PARENT_DISCOUNT * self.parent_tables) / (PARENT_STRENGTH + self.parent_customers)
+        return escape / (self.vocabulary + 1)
+
 
-    def parent_escape(self) -> float:
-        return (PARENT_STRENGTH + PARENT_DISCOUNT * self.parent_tables) / (PARENT_STRENGTH + self.parent_customers)
+class Model(NamedTuple):
+    """What was learned, as tables.
+
+    ``words``: word, total, ``room`` (weight of a new table in the restaurant of the words that
+    follow it) and ``chance`` (its probability without context). ``pairs``: before, word, n and
+    ``mass`` (its customers after the discount).
+    """
 
-    def unknown(self) -> np.ndarray:
-        """Probability of one word outside the vocabulary, by context."""
-        return self.escape() * self.parent_escape() / (self.vocabulary + 1)
+    words: DataFrame
+    pairs: DataFrame
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -111,118 +107,132 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, draw: np.ran
     return tables
 
 
-def _sample(words: np.ndarray, counts: np.ndarray, sizes: Sizes, turn: int):
-    """Seatings of some words: tables by context, tables in the parent, and predictive probabilities."""
-    draw = np.random.default_rng([turn, int(mix(words[:1])[0]) if len(words) else 0])
-    base = 1 / (sizes.vocabulary + 1)
-    parent = np.full(len(words), 1 / max(sizes.vocabulary, 1))
-    spread = (STRENGTH + DISCOUNT * sizes.tables)[None, :]
-    tables, above, chances = np.zeros(counts.shape), np.zeros(len(words)), np.zeros(counts.shape)
-    for step in range(BURN_IN + SAMPLES):
-        t = seat(counts.ravel(), (spread * parent[:, None]).ravel(), DISCOUNT, draw).reshape(counts.shape)
-        guests = t.sum(1).astype(np.int64)
-        fresh = np.full(len(words), (PARENT_STRENGTH + PARENT_DISCOUNT * sizes.parent_tables) * base)
-        up = seat(guests, fresh, PARENT_DISCOUNT, draw)
-        parent = ((guests - PARENT_DISCOUNT * up) / (PARENT_STRENGTH + sizes.parent_customers)
-                  + sizes.parent_escape() * base)
-        if step >= BURN_IN:
-            tables, above = tables + t / SAMPLES, above + up / SAMPLES
-            own = (counts - DISCOUNT * t) / (STRENGTH + sizes.customers)
-            chances += (own + sizes.escape() * parent[:, None]) / SAMPLES
-    return tables, above, chances
-
-
-def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch["word"].to_numpy().view(np.uint64), np.stack([batch[c].to_numpy() for c in COUNTS], 1)
-
-
-def fit_model(texts: DataFrame, text: str = "text") -> tuple[DataFrame, Sizes]:
-    """The vocabulary (word, total, probability by context) learned from all ``texts``, and the sizes."""
-    counted = texts.select(F.col(text).alias("text")).mapInArrow(
-        _count_tokens, "word long, " + ", ".join(f"{c} long" for c in COUNTS))
-    vocabulary = stored(counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in COUNTS]), "vocabulary")
-    first = vocabulary.agg(F.count("*").alias("v"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS],
-                           *[F.count_if(F.col(c) > 0).alias(f"t_{c}") for c in COUNTS]).first()
-    customers = np.array([first[c] for c in COUNTS], float)
-    tables = np.array([first[f"t_{c}"] for c in COUNTS], float)
-    sizes = Sizes(customers, tables, tables.sum(), float(first["v"]), first["v"])
-
-    for turn in range(SWEEPS):
-        def reseat(batches, sizes=sizes, turn=turn):
-            for batch in batches:
-                tables, above, _ = _sample(*_columns(batch), sizes, turn)
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*tables.sum(0), above.sum())],
-                                                 names=[*COUNTS, "above"])
-
-        sums = vocabulary.mapInArrow(reseat, ", ".join(f"{c} double" for c in [*COUNTS, "above"]))
-        row = sums.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in [*COUNTS, "above"]]).first()
-        tables = np.array(row[:CONTEXTS])
-        sizes = Sizes(customers, tables, tables.sum(), row[CONTEXTS], first["v"])
-
-    def predict(batches):
+def _seat_pairs(samples: int, turn: int):
+    def run(batches):
         for batch in batches:
-            words, counts = _columns(batch)
-            chances = np.log10(_sample(words, counts, sizes, SWEEPS)[2]).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(counts.sum(1)), *(pa.array(c) for c in chances.T)],
-                                             names=["word", "total", *CHANCES])
-
-    model = vocabulary.mapInArrow(predict, "word long, total long, " + ", ".join(f"{c} float" for c in CHANCES))
-    return stored(model, "language-model"), sizes
-
-
-def _frequent_words(model: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, totals and log probabilities of the most frequent words, ``FREQUENT_WORDS`` at most.
-
-    The least total is read from a histogram of totals in steps of a sixteenth of an octave.
+            n, fresh = batch["n"].to_numpy(), batch["fresh"].to_numpy()
+            first = batch["before"].to_numpy()[:1].view(np.uint64) ^ batch["word"].to_numpy()[:1].view(np.uint64)
+            draw = np.random.default_rng([turn, *mix(first).tolist()])
+            tables = sum(seat(n, fresh, DISCOUNT, draw) for _ in range(samples)) / samples
+            yield pa.RecordBatch.from_arrays([batch["before"], batch["word"], batch["n"], pa.array(tables)],
+                                             names=["before", "word", "n", "tables"])
+    return run
+
+
+def _seat_guests(vocabulary: int, parent_tables: float, samples: int, turn: int):
+    """Adds the tables that each word takes in the parent restaurant."""
+    def run(batches):
+        for batch in batches:
+            guests = np.rint(batch["guests"].to_numpy()).astype(np.int64)
+            draw = np.random.default_rng([turn, *mix(batch["word"].to_numpy()[:1].view(np.uint64)).tolist()])
+            fresh = np.full(len(guests), (PARENT_STRENGTH + PARENT_DISCOUNT * parent_tables) / (vocabulary + 1))
+            above = sum(seat(guests, fresh, PARENT_DISCOUNT, draw) for _ in range(samples)) / samples
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above)], names=[*batch.schema.names, "above"])
+    return run
+
+
+def fit_model(texts: DataFrame, text: str = "text") -> tuple[Model, Sizes]:
+    """The model learned from all ``texts``, and the sizes of its restaurants."""
+    counted = texts.select(F.col(text).alias("text")).mapInArrow(_count_pairs, "before long, word long, n long")
+    pairs = stored(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "word-pairs")
+    # Every token is followed by another one, so a word has as many customers in its restaurant as it occurs.
+    one = F.lit(1.0)
+    alone = stored(pairs.select("word", "n", F.lit(0.0).alias("tables"), one.alias("guests"))
+                   .union(pairs.select("before", F.lit(0), one, F.lit(0.0)))
+                   .groupBy("word").agg(F.sum("n").alias("total"), F.sum("tables").alias("tables"), F.sum("guests").alias("guests")),
+                   "vocabulary")
+    first = alone.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("guests"), F.lit(0.0))).first()
+    sizes = Sizes(first[1], first[2], float(first[0]), first[0])
+    several = pairs.where("n > 1")
+
+    def with_chances(counts: DataFrame, sizes: Sizes) -> DataFrame:
+        chance = (F.col("guests") - PARENT_DISCOUNT * F.col("above")) / (PARENT_STRENGTH + sizes.parent_customers) + sizes.unknown()
+        return counts.select("word", "total", (STRENGTH + DISCOUNT * F.col("tables")).alias("room"), chance.alias("chance"))
+
+    words = with_chances(alone.withColumn("above", one), sizes)
+    for turn in range(SWEEPS):
+        samples = SAMPLES if turn == SWEEPS - 1 else 1
+        placed = (several.join(words.select("word", "chance"), "word")
+                  .join(words.select(F.col("word").alias("before"), "room"), "before")
+                  .select("before", "word", "n", (F.col("room") * F.col("chance")).alias("fresh")))
+        seated = stored(placed.mapInArrow(_seat_pairs(samples, turn), "before long, word long, n long, tables double"), "seating")
+        more = F.col("tables") - 1
+        counts = (alone.union(seated.select("word", F.lit(0), F.lit(0.0), more)).union(seated.select("before", F.lit(0), more, F.lit(0.0)))
+                  .groupBy("word").agg(F.sum("total").alias("total"), F.sum("tables").alias("tables"), F.sum("guests").alias("guests")))
+        counts = stored(counts.mapInArrow(_seat_guests(sizes.vocabulary, sizes.parent_tables, samples, turn),
+                                          "word long, total long, tables double, guests double, above double"), "restaurants")
+        sums = counts.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in ("guests", "above")]).first()
+        sizes = sizes._replace(parent_customers=sums[0], parent_tables=sums[1])
+        words = with_chances(counts, sizes)
+    masses = (pairs.where("n = 1").withColumn("mass", F.lit(1 - DISCOUNT))
+              .union(seated.select("before", "word", "n", F.col("n") - DISCOUNT * F.col("tables"))))
+    return Model(words, masses), sizes
+
+
+def _most_frequent(table: DataFrame, count: str, most: int) -> pa.Table:
+    """The rows with the highest ``count``, ``most`` at most.
+
+    The least count is read from a histogram of counts in steps of a sixteenth of an octave.
     """
-    step = F.floor(F.log2("total") * 16)
-    bars = model.groupBy(step.alias("step")).count().collect()
-    least, words = 0, 0
-    for bar in sorted(bars, reverse=True):
-        words += bar["count"]
-        if words > FREQUENT_WORDS:
+    step = F.floor(F.log2(count) * 16)
+    least, rows = 0, 0
+    for bar in sorted(table.groupBy(step.alias("step")).count().collect(), reverse=True):
+        rows += bar["count"]
+        if rows > most:
             least = bar["step"] + 1
             break
-    table = model.where(step >= least).toArrow().sort_by("word")
-    return (table["word"].to_numpy(), table["total"].to_numpy(),
-            np.stack([table[c].to_numpy() for c in CHANCES], 1) if len(table) else np.zeros((0, CONTEXTS), np.float32))
+    return table.where(step >= least).toArrow()
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in sorted ``values``, and whether it is there."""
+    if not len(values):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return place, values[place] == wanted
 
 
-SCORED = "doc long, word long, context int, times long, known long, base double, score double"
+SCORED = "doc long, before long, word long, times long, known long, base double, score double"
 
 
-def score_texts(docs: DataFrame, model: DataFrame, sizes: Sizes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, sizes: Sizes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, tokens, known tokens, and the base and model log10 probabilities of every text.
 
     Null and empty texts consist of their end only. ``key`` must be unique.
     """
-    total = float(sizes.customers.sum())
-    norm = np.log10(total + 0.5 * (sizes.vocabulary + 1)) if total else 0.0
-    head = docs.sparkSession.sparkContext.broadcast(_frequent_words(model))
+    norm = float(np.log10(sizes.customers + 0.5 * (sizes.vocabulary + 1))) if sizes.customers else 0.0
+    top = _most_frequent(model.words, "total", FREQUENT_WORDS).sort_by("word")
+    heads = [top[c].to_numpy() for c in ("word", "total", "room", "chance")]
+    top = _most_frequent(model.pairs, "n", FREQUENT_PAIRS)
+    pair_keys = _pair_keys(*(top[c].to_numpy().view(np.uint64) for c in ("before", "word")))
+    order = np.argsort(pair_keys)
+    head = docs.sparkSession.sparkContext.broadcast((*heads, pair_keys[order], top["mass"].to_numpy()[order]))
 
     def score(batches):
-        words, totals, chances = head.value
+        words, totals, rooms, chances, pairs, masses = head.value
         base = np.log10(totals + 0.5) - norm
         for batch in batches:
             keys, done = batch["doc"].to_numpy(zero_copy_only=False), 0
             for group in slices(as_bytes(batch["text"])):
-                found, context, owner = tokens(group)
-                found, n = found.view(np.int64), len(group)
-                place = np.searchsorted(words, found)
-                place[place == len(words)] = 0
-                hit = words[place] == found if len(words) else np.zeros(len(found), bool)
-                at, who = place[hit], owner[hit]
+                found, before, owner = tokens(group)
+                n, pair = len(group), _pair_keys(before, found)
+                (at, hit), (by, near), (both, met) = _find(words, found.view(np.int64)), _find(words, before.view(np.int64)), _find(pairs, pair)
+                hit &= near & met
+                at, by, both, who = at[hit], by[hit], both[hit], owner[hit]
+                own = np.log10((masses[both] + rooms[by] * chances[at]) / (STRENGTH + totals[by]))
                 known = np.bincount(who, minlength=n)
-                rare, times = np.unique(np.stack([owner[~hit], found[~hit], context[~hit]]), axis=1, return_counts=True) \
-                    if not hit.all() else (np.zeros((3, 0), np.int64), np.zeros(0, np.int64))
-                k = len(rare[0])
+                left = np.flatnonzero(~hit)
+                _, some, times = np.unique(mix(pair[left] + owner[left].astype(np.uint64)), return_index=True, return_counts=True)
+                left = left[some]
+                k = len(left)
+                blank, none = np.arange(n + k) < n, np.zeros(n, np.int64)
                 columns = [
-                    np.concatenate([keys[done:done + n], keys[done + rare[0]]]),
-                    pa.array(np.concatenate([np.zeros(n, np.int64), rare[1]]), mask=np.arange(n + k) < n),
-                    np.concatenate([np.zeros(n, np.int32), rare[2].astype(np.int32)]),
+                    np.concatenate([keys[done:done + n], keys[done + owner[left]]]),
+                    pa.array(np.concatenate([none, before[left].view(np.int64)]), mask=blank),
+                    pa.array(np.concatenate([none, found[left].view(np.int64)]), mask=blank),
                     np.concatenate([known, times]), np.concatenate([known, np.zeros(k, np.int64)]),
                     np.concatenate([np.bincount(who, base[at], n), np.zeros(k)]),
-                    np.concatenate([np.bincount(who, chances[at, context[hit]], n), np.zeros(k)]),
+                    np.concatenate([np.bincount(who, own, n), np.zeros(k)]),
                 ]
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
                                                  names=[f.split()[0] for f in SCORED.split(", ")])
@@ -231,12 +241,15 @@ def score_texts(docs: DataFrame, model: DataFrame, sizes: Sizes, key: str = "doc
     parts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).mapInArrow(score, SCORED)
     parts = stored(parts, "scores")
     ready = parts.where("word is null").select("doc", "times", "known", "base", "score")
-    seen = parts.where("word is not null").select("doc", "word", "context", "times").join(model, "word", "left")
-    chance = F.coalesce(F.element_at(F.array(*CHANCES), F.col("context") + 1).cast("double"),
-                        F.element_at(F.lit([float(x) for x in np.log10(sizes.unknown())]), F.col("context") + 1))
+    seen = (parts.where("word is not null").select("doc", "before", "word", "times")
+            .join(model.pairs.select("before", "word", "mass"), ["before", "word"], "left")
+            .join(model.words.select("word", "total", "chance"), "word", "left")
+            .join(model.words.select(F.col("word").alias("before"), "room", F.col("total").alias("customers")), "before", "left"))
+    chance = ((F.coalesce("mass", F.lit(0.0)) + F.coalesce("room", F.lit(STRENGTH)) * F.coalesce("chance", F.lit(float(sizes.unknown()))))
+              / (STRENGTH + F.coalesce("customers", F.lit(0))))
     rare = seen.select("doc", "times", F.when(F.col("total") > 0, F.col("times")).otherwise(0).alias("known"),
-                       (F.col("times") * (F.log10(F.coalesce("total", F.lit(0)) + 0.5) - float(norm))).alias("base"),
-                       (F.col("times") * chance).alias("score"))
+                       (F.col("times") * (F.log10(F.coalesce("total", F.lit(0)) + 0.5) - norm)).alias("base"),
+                       (F.col("times") * F.log10(chance)).alias("score"))
     return (ready.union(rare).groupBy("doc")
             .agg(F.sum("times").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
                  F.sum("score").alias("score")).withColumnRenamed("doc", key))
@@ -249,4 +262,4 @@ def run_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model, sizes = fit_model(docs.where(~held_out))
     return score_texts(docs, model, sizes).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-        F.lit(int(sizes.customers.sum())).cast("long").alias("train_tokens"), "base_score", "score")
+        F.lit(sizes.customers).cast("long").alias("train_tokens"), "base_score", "score")

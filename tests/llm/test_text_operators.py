@@ -195,6 +195,15 @@ def test_language_model_beats_its_base_on_unseen_text(spark, docs, texts):
     assert rows[4]["score"] > rows[4]["base_score"]
 
 
+def test_language_model_learns_which_word_follows_which(spark):
+    train = spark.createDataFrame([(i, "жук ест мёд дом нов " * 20) for i in range(5)], "doc_id long, text string")
+    model, sizes = language_model.fit_model(train)
+    asked = spark.createDataFrame([(1, "жук ест мёд дом нов"), (2, "жук мёд нов ест дом")], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in language_model.score_texts(asked, model, sizes).collect()}
+    assert rows[1]["base_score"] == pytest.approx(rows[2]["base_score"])
+    assert rows[1]["score"] > rows[2]["score"] + 3
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.duplicate_classes(none).isEmpty()
