@@ -192,13 +192,14 @@ def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place, values[place] == wanted
 
 
-SCORED = "doc long, before long, word long, times long, known long, base double, score double"
+SCORED = "row long, doc long, before long, word long, times long, known long, base double, score double"
 
 
 def score_texts(docs: DataFrame, model: Model, sizes: Sizes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, tokens, known tokens, and the base and model log10 probabilities of every text.
 
-    Null and empty texts consist of their end only. ``key`` must be unique.
+    Null and empty texts consist of their end only. Every row gets a result of its own, also
+    where several have the same ``key``.
     """
     norm = float(np.log10(sizes.customers + 0.5 * (sizes.vocabulary + 1))) if sizes.customers else 0.0
     top = _most_frequent(model.words, "total", FREQUENT_WORDS).sort_by("word")
@@ -212,7 +213,7 @@ def score_texts(docs: DataFrame, model: Model, sizes: Sizes, key: str = "doc_id"
         words, totals, rooms, chances, pairs, masses = head.value
         base = np.log10(totals + 0.5) - norm
         for batch in batches:
-            keys, done = batch["doc"].to_numpy(zero_copy_only=False), 0
+            rows, done = batch["row"].to_numpy(), 0
             for group in slices(as_bytes(batch["text"])):
                 found, before, owner = tokens(group)
                 n, pair = len(group), _pair_keys(before, found)
@@ -227,7 +228,8 @@ def score_texts(docs: DataFrame, model: Model, sizes: Sizes, key: str = "doc_id"
                 k = len(left)
                 blank, none = np.arange(n + k) < n, np.zeros(n, np.int64)
                 columns = [
-                    np.concatenate([keys[done:done + n], keys[done + owner[left]]]),
+                    np.concatenate([rows[done:done + n], rows[done + owner[left]]]),
+                    pa.concat_arrays([batch["doc"].slice(done, n), pa.nulls(k, pa.int64())]),
                     pa.array(np.concatenate([none, before[left].view(np.int64)]), mask=blank),
                     pa.array(np.concatenate([none, found[left].view(np.int64)]), mask=blank),
                     np.concatenate([known, times]), np.concatenate([known, np.zeros(k, np.int64)]),
@@ -238,21 +240,22 @@ def score_texts(docs: DataFrame, model: Model, sizes: Sizes, key: str = "doc_id"
                                                  names=[f.split()[0] for f in SCORED.split(", ")])
                 done += n
 
-    parts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).mapInArrow(score, SCORED)
+    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc"),
+                        F.col(text).alias("text")).mapInArrow(score, SCORED)
     parts = stored(parts, "scores")
-    ready = parts.where("word is null").select("doc", "times", "known", "base", "score")
-    seen = (parts.where("word is not null").select("doc", "before", "word", "times")
+    ready = parts.where("word is null").select("row", "doc", "times", "known", "base", "score")
+    seen = (parts.where("word is not null").select("row", "doc", "before", "word", "times")
             .join(model.pairs.select("before", "word", "mass"), ["before", "word"], "left")
             .join(model.words.select("word", "total", "chance"), "word", "left")
             .join(model.words.select(F.col("word").alias("before"), "room", F.col("total").alias("customers")), "before", "left"))
     chance = ((F.coalesce("mass", F.lit(0.0)) + F.coalesce("room", F.lit(STRENGTH)) * F.coalesce("chance", F.lit(float(sizes.unknown()))))
               / (STRENGTH + F.coalesce("customers", F.lit(0))))
-    rare = seen.select("doc", "times", F.when(F.col("total") > 0, F.col("times")).otherwise(0).alias("known"),
+    rare = seen.select("row", "doc", "times", F.when(F.col("total") > 0, F.col("times")).otherwise(0).alias("known"),
                        (F.col("times") * (F.log10(F.coalesce("total", F.lit(0)) + 0.5) - norm)).alias("base"),
                        (F.col("times") * F.log10(chance)).alias("score"))
-    return (ready.union(rare).groupBy("doc")
-            .agg(F.sum("times").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
-                 F.sum("score").alias("score")).withColumnRenamed("doc", key))
+    return (ready.union(rare).groupBy("row")
+            .agg(F.max("doc").alias(key), F.sum("times").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
+                 F.sum("score").alias("score")).drop("row"))
 
 
 def run_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

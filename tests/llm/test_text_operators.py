@@ -202,6 +202,8 @@ def test_language_model_learns_which_word_follows_which(spark):
     rows = {r["doc_id"]: r for r in language_model.score_texts(asked, model, sizes).collect()}
     assert rows[1]["base_score"] == pytest.approx(rows[2]["base_score"])
     assert rows[1]["score"] > rows[2]["score"] + 3
+    twice = language_model.score_texts(asked.union(asked.where("doc_id = 1")), model, sizes).collect()
+    assert sorted((r["doc_id"], r["n_tokens"]) for r in twice) == [(1, 6), (1, 6), (2, 6)]
 
 
 def test_empty_tables(docs):
