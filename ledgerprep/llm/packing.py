@@ -13,6 +13,7 @@ import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerprep.llm.tokens import load_tokenizer
-from ledgerprep.llm.words import as_bytes
+from ledgerprep.llm.words import as_bytes, slices
 from ledgerprep.sources.tables import read_table
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -32,38 +33,84 @@ SEQUENCE = 4096
 END_ID = 2
 POOL_TOKENS = 1 << 21     # tokens that wait in a task before sequences are filled from them
 TEXT_BYTES = 1 << 20      # bytes of one text that are encoded at a time
-KNOWN_WORDS = 1 << 18     # distinct words whose tokens a task remembers
+KNOWN_WORDS = 1 << 20     # distinct words whose tokens a worker remembers
 PLACES = {"start": "long", "length": "long", "ids": "binary", "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
 
 
+def _parts(text: bytes) -> Iterator[bytes]:
+    """``text`` cut at white space into parts of about ``TEXT_BYTES``."""
+    at = 0
+    while at < len(text):
+        gap = SPACE.search(text, at + TEXT_BYTES)
+        end = gap.start() if gap else len(text)
+        yield text[at:end]
+        at = end
+
+
 class WordTokens:
     """Token ids of texts, for tokenizers whose tokens never cross white space."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.place: dict[bytes, int] = {}
-        self.ids: list[np.ndarray] = []
+        # Words are encoded many at a time, with a token between them that cannot join its neighbours.
+        self.between, token = next((i, t) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        self.mark = token.content
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[bytes, int] = {}      # number of each known word
+        self.edges = np.zeros(1, np.int64)     # its tokens are ids[edges[number]:edges[number + 1]]
+        self.ids = np.zeros(0, np.uint32)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self.place) + len(words) > KNOWN_WORDS:
-            self.place, self.ids = {}, []
+            self._forget()
         new = [w for w in words if w not in self.place]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, found in zip(new, encoded, strict=True):
-            self.place[word] = len(self.ids)
-            self.ids.append(np.array(found.ids, np.uint32))
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """Ids of the whole text, looking up about ``TEXT_BYTES`` at a time."""
-        parts, at = [np.zeros(0, np.uint32)], 0
-        while at < len(text):
-            gap = SPACE.search(text, at + TEXT_BYTES)
-            end = gap.start() if gap else len(text)
-            words = text[at:end].split()
-            self._learn(set(words))
-            parts += [self.ids[self.place[w]] for w in words]
-            at = end
-        return np.concatenate(parts)
+        marked = [w for w in new if self.mark.encode() in w]
+        plain = [w for w in new if self.mark.encode() not in w]
+        ids, sizes = [self.ids], []
+        for at in range(0, len(plain), 1024):
+            found = self._ids(self.mark.join([w.decode() for w in plain[at:at + 1024]]))
+            marks = np.flatnonzero(found == self.between)
+            sizes.append(np.diff(marks, prepend=-1, append=len(found)) - 1)
+            ids.append(np.delete(found, marks))
+        for word in marked:
+            ids.append(self._ids(word.decode()))
+            sizes.append([len(ids[-1])])
+        if new:
+            self.place.update(zip(plain + marked, range(len(self.place), len(self.place) + len(new)), strict=True))
+            self.ids = np.concatenate(ids)
+            self.edges = np.append(self.edges, self.edges[-1] + np.cumsum(np.concatenate(sizes)))
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text."""
+        split = [t.split() for t in texts]
+        words = list(chain.from_iterable(split))
+        self._learn(set(words))
+        numbers = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        start = self.edges[numbers]
+        sizes = self.edges[numbers + 1] - start
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())]
+        return np.split(ids, np.append(0, ends)[np.cumsum([len(s) for s in split])[:-1]])
+
+
+@lru_cache(maxsize=2)
+def _word_tokens(path: str) -> WordTokens:
+    """Kept by the worker process from task to task."""
+    return WordTokens(path)
+
+
+def encoded_texts(words: WordTokens, texts: list[bytes]) -> Iterator[np.ndarray]:
+    """Ids of each text, encoding about ``TEXT_BYTES`` at a time."""
+    for group in slices(texts, TEXT_BYTES):
+        if len(group) > 1:
+            yield from words.encode(group)
+        else:
+            yield np.concatenate([np.zeros(0, np.uint32), *(words.encode([part])[0] for part in _parts(group[0]))])
 
 
 class Piece(NamedTuple):
@@ -78,15 +125,15 @@ class Piece(NamedTuple):
         return self._replace(ids=self.ids[:at]), self._replace(start=self.start + at, ids=self.ids[at:])
 
 
-def best_fill(lengths: dict[int, int], room: int) -> Counter:
+def best_fill(counts: np.ndarray, room: int) -> Counter:
     """How many pieces of each length to take so that their sum comes closest to ``room``, not above.
 
-    ``lengths`` says how many pieces there are of each length. Bit ``s`` of ``sums`` tells that
+    ``counts[n]`` says how many pieces of length ``n`` there are. Bit ``s`` of ``sums`` tells that
     some choice adds up to ``s``; the sums before each step lead back to the choice.
     """
     within, sums, steps = (1 << (room + 1)) - 1, 1, []
-    for length in sorted(lengths, reverse=True):
-        left, take = min(lengths[length], room // length), 1
+    for length in np.flatnonzero(counts[:room + 1])[::-1].tolist():
+        left, take = min(int(counts[length]), room // length), 1
         while left > 0:
             take = min(take, left)
             steps.append((length, take, sums))
@@ -107,42 +154,45 @@ class Pool:
 
     def __init__(self, sequence: int):
         self.sequence, self.tokens = sequence, 0
+        self.counts = np.zeros(sequence, np.int64)
         self.waiting: dict[int, list[Piece]] = defaultdict(list)
 
     def add(self, piece: Piece) -> None:
         if len(piece.ids):
+            self._change(len(piece.ids), 1)
             self.waiting[len(piece.ids)].append(piece)
-            self.tokens += len(piece.ids)
 
     def take(self, length: int) -> Piece:
-        piece = self.waiting[length].pop()
-        if not self.waiting[length]:
-            del self.waiting[length]
-        self.tokens -= length
-        return piece
+        self._change(length, -1)
+        return self.waiting[length].pop()
+
+    def _change(self, length: int, by: int) -> None:
+        self.counts[length] += by
+        self.tokens += by * length
+
+    def longest(self) -> int:
+        return int(np.flatnonzero(self.counts)[-1])
 
     def full_sequences(self) -> Iterator[list[Piece]]:
         """Sequences without padding, as long as there are tokens for one.
 
-        Where no choice of pieces fits exactly, one more piece is cut to close the gap.
+        Where no choice of pieces fits exactly, more pieces are cut to close the gap.
         """
         while self.tokens >= self.sequence:
-            longest = max(self.waiting)
-            chosen = best_fill({n: len(p) - (n == longest) for n, p in self.waiting.items()}, self.sequence - longest)
-            chosen[longest] += 1
-            while all(len(self.waiting.get(n, ())) >= k for n, k in chosen.items()) and self.tokens >= self.sequence:
-                found = [self.take(n) for n, k in chosen.items() for _ in range(k)]
-                gap = self.sequence - sum(len(p.ids) for p in found)
-                while gap:
-                    head, rest = self.take(max(self.waiting)).cut(gap)
-                    found.append(head)
-                    self.add(rest)
-                    gap -= len(head.ids)
-                yield found
+            found = [self.take(self.longest())]
+            room = self.sequence - len(found[0].ids)
+            found += [self.take(n) for n, k in best_fill(self.counts, room).items() for _ in range(k)]
+            gap = self.sequence - sum(len(p.ids) for p in found)
+            while gap:
+                head, rest = self.take(self.longest()).cut(gap)
+                found.append(head)
+                self.add(rest)
+                gap -= len(head.ids)
+            yield found
 
     def last_sequences(self) -> Iterator[list[Piece]]:
         """The rest, cut into sequences whose lengths are powers of two, which need no padding."""
-        rest = [self.take(n) for n in sorted(self.waiting, reverse=True) for _ in range(len(self.waiting[n]))]
+        rest = [self.take(self.longest()) for _ in range(int(self.counts.sum()))]
         left = sum(len(p.ids) for p in rest)
         while left:
             room = size = 1 << (left.bit_length() - 1)
@@ -159,10 +209,10 @@ class Pool:
 
 def _packed(path: str, sequence: int, end_id: int):
     def sequences(batches, pool: Pool) -> Iterator[list[Piece]]:
-        words, end = WordTokens(path), np.array([end_id], np.uint32)
+        words, end = _word_tokens(path), np.array([end_id], np.uint32)
         for batch in batches:
-            for key, text in zip(batch[0].to_pylist(), as_bytes(batch[1]), strict=True):
-                ids = np.concatenate([words.encode(text), end])
+            for key, found in zip(batch[0].to_pylist(), encoded_texts(words, as_bytes(batch[1])), strict=True):
+                ids = np.append(found, end)
                 rest = Piece(key, 0, ids, len(ids))
                 while len(rest.ids) >= sequence:
                     full, rest = rest.cut(sequence)

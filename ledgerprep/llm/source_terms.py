@@ -26,7 +26,6 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 TOP = 50
 BLOCK_CELLS = 1 << 19    # sources times terms that one task compares at a time
-SLICE_BYTES = 1 << 22
 
 # Letters A-Z in lower case, other ASCII as a space, the rest as it is: what remains between spaces is a term.
 _TERM_BYTES = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -34,8 +33,8 @@ _TERM_BYTES = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupp
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at = 0
-        for texts in slices(as_bytes(batch["text"]), SLICE_BYTES):
+        at, counts = 0, []
+        for texts in slices(as_bytes(batch["text"])):
             part = batch.slice(at, len(texts))
             at += len(texts)
             langs, sources = (part[c].to_pylist() for c in ("lang", "source"))
@@ -54,10 +53,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = w.data.tobytes()
             terms = [data[a:b] for a, b in zip(w.start[shown].tolist(), w.end[shown].tolist(), strict=True)]
             where = [names[g] for g in groups[one].tolist()]
-            yield pa.RecordBatch.from_arrays(
+            counts.append(pa.table(
                 [pa.array([g[0] for g in where], pa.string()), pa.array([g[1] for g in where], pa.string()),
                  pa.array(terms, pa.binary()).cast(pa.string()), pa.array(total), pa.array(docs, pa.int64())],
-                ["lang", "source", "term", "n", "docs"])
+                ["lang", "source", "term", "n", "docs"]))
+        if counts:
+            merged = pa.concat_tables(counts).group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+            yield from merged.rename_columns(["lang", "source", "term", "n", "docs"]).to_batches()
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
