@@ -30,19 +30,20 @@ SEED = 42
 
 def balance_and_write(df: DataFrame, flag_col: str, keys: Sequence[str], out_dir: str, unique: bool = False,
                       seed: int = SEED, publish: bool = True, original: DataFrame | None = None,
-                      original_dir: str | None = None) -> DataFrame:
+                      original_dir: str | None = None, hidden: Sequence[str] = ()) -> DataFrame:
     """Balance ``df`` on ``flag_col`` into ``out_dir`` and return the balanced rows read back.
 
     ``out_dir`` receives ``balanced`` (Parquet, for later jobs). With ``publish`` it also
     receives ``balanced_csv`` (headed CSV in position order), and ``original_dir``
     (``original`` in ``out_dir`` unless given) the write-once snapshot of ``original`` (``df``
-    unless given); jobs that only go on from the balanced rows do without.
+    unless given); jobs that only go on from the balanced rows do without. ``hidden`` columns
+    only serve balancing: the CSV and the result leave them out.
     """
     check_output_apart(df, out_dir)
     plan = bal.balance_plan(df, flag_col, keys, seed, unique)
     before = plan[0]
     log.info("before balancing: %d positives, %d negatives, %d other, shape (%d, %d)",
-             before.positives, before.negatives, before.other, before.total, before.columns)
+             before.positives, before.negatives, before.other, before.total, before.columns - len(hidden))
     bal.check_balance(before)
     if publish:
         snapshot(df if original is None else original, original_dir or f"{out_dir}/original")
@@ -50,12 +51,12 @@ def balance_and_write(df: DataFrame, flag_col: str, keys: Sequence[str], out_dir
     balanced.write.parquet(f"{out_dir}/balanced")
     stored = df.sparkSession.read.parquet(f"{out_dir}/balanced")
     if not publish:
-        return stored
-    write_csv(stored, f"{out_dir}/balanced_csv", order_by=["position"])
+        return stored.drop(*hidden)
+    write_csv(stored.drop(*hidden), f"{out_dir}/balanced_csv", order_by=["position"])
     after = bal.collect_class_counts(stored.drop("position"), flag_col)
     log.info("after balancing: %d positives, %d negatives, shape (%d, %d)",
-             after.positives, after.negatives, after.total, after.columns)
-    return stored
+             after.positives, after.negatives, after.total, after.columns - len(hidden))
+    return stored.drop(*hidden)
 
 
 def balanced_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,14 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerprep.schemas import DEFAULT_NA_VALUES
+from ledgerprep.sources.csv_exports import as_number, unquote
+from ledgerprep.sources.csv_records import read_table_as_text
 from ledgerprep.sources.tables import check_output_apart
 
-# Tokens pandas reads as missing by default (19 spellings, the empty string included).
-DEFAULT_NA_VALUES = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
-
 # Options that keep every value intact: quotes doubled inside quoted fields, values
 # with line breaks quoted, no trimming, empty strings quoted so they stay apart from
 # nulls (written as nothing).
@@ -30,23 +27,6 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-# Spark reads a quoted empty field as its empty value, then turns anything equal
-# to the null token into null; reading empty values as a private-use character
-# keeps "" apart from a missing cell until it is mapped back below.
-_EMPTY_SENTINEL = "\ue000"
-_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "emptyValue": _EMPTY_SENTINEL,
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-    "nanValue": "NaN",
-    "encoding": "UTF-8",
-}
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
@@ -62,51 +42,44 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, m
     out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV written by :func:`write_csv`: empty field null, ``""`` the empty string.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV written by :func:`write_csv`: empty field null, ``""`` the empty string.
 
-    With a schema, columns are found by their header name, in any order; ids stay text
-    (leading zeros kept), and an absent column is null. Without one the types are inferred.
+    Columns are found by header name, in any order; an absent column is null.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
-    if schema is not None:
-        raw = reader.csv(path)
-        return raw.select(*[_typed(F.when(F.col(f"`{f.name}`") != _EMPTY_SENTINEL, F.col(f"`{f.name}`")), f,
-                                   F.col(f"`{f.name}`") == _EMPTY_SENTINEL)
-                            if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                            for f in schema.fields])
-    df = reader.option("inferSchema", "true").csv(path)
-    return df.select(*[
-        F.when(F.col(f.name) == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields])
-
-
-def _typed(value: Column, field: T.StructField, is_empty: Column) -> Column:
+    raw = read_table_as_text(spark, path, lambda field: F.when(field != "", unquote(field)))
+    return raw.select(*[(_typed(F.col(f"`{f.name}`"), f) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                        for f in schema.fields])
+
+
+def _typed(text: Column, field: T.StructField) -> Column:
+    """Text as the field's type, null if it is none. Whole numbers may be written with a point (``1.0``)."""
     if isinstance(field.dataType, T.StringType):
-        return F.when(is_empty, F.lit("")).otherwise(value).alias(field.name)
-    return value.cast(field.dataType).alias(field.name)
+        return text
+    if isinstance(field.dataType, T.DoubleType):
+        return as_number(text)
+    value = F.trim(text).try_cast(field.dataType)
+    if not isinstance(field.dataType, T.IntegralType):
+        return value
+    number = as_number(text)
+    return F.coalesce(value, F.when(number == F.floor(number), number).try_cast(field.dataType))
+
+
+def known_columns(raw: DataFrame, schema: T.StructType, na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
+    """The columns of ``schema`` that ``raw`` has as text: missing tokens null, the rest cast.
+
+    Absent columns stay absent, so a narrative can tell them from missing cells.
+    """
+    return raw.select(*[_typed(without_missing(F.col(f"`{f.name}`"), na_values), f).alias(f.name)
+                        for f in schema.fields if f.name in raw.columns])
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a headed CSV as the text that the file holds."""
-    return spark.read.options(**{**_READ_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}).csv(path)
+def without_missing(text: Column, na_values: Sequence[str] = DEFAULT_NA_VALUES) -> Column:
+    """Text, or null where the whole cell is a missing-value token."""
+    return F.when(~text.isin(list(na_values)), text)
 
 
 def read_csv_with_na(spark: SparkSession, path: str, schema: T.StructType,
                      na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
-    """Read a headed CSV as text, turn whole-field missing tokens into null, then cast to ``schema``.
-
-    Columns are found by header name. The result has only those that the file has, so a
-    narrative can tell an absent column from a missing cell; columns outside ``schema`` are left out.
-    """
-    raw = read_csv_text(spark, path)
-    cols = []
-    for f in schema.fields:
-        if f.name not in raw.columns:
-            continue
-        value = F.when(~F.col(f.name).isin(list(na_values)), F.col(f.name))
-        if not isinstance(f.dataType, T.StringType):
-            value = F.trim(value).try_cast(f.dataType)
-        cols.append(value.alias(f.name))
-    return raw.select(*cols)
+    """Read a headed CSV file, or a folder of them, with the columns of ``schema`` that it has."""
+    return known_columns(read_table_as_text(spark, path), schema, na_values)
