@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerprep.llm.words import WORD, fresh_name, stored
+from ledgerprep.llm.words import WORD, fresh_name, sized, stored
 from ledgerprep.session import checkpoint_root
 from ledgerprep.sources.tables import read_table
 
@@ -139,7 +139,7 @@ def _sized(docs: DataFrame) -> DataFrame:
 def repeat_by_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, numbered in a new column."""
     mix = mix_sources(stored(_sized(docs), "mix-docs"), "doc_id", "size", "source")
-    taken = stored(mix.where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies"), "mix-copies")
+    taken = sized(stored(mix.where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies"), "mix-copies"))
     joined = docs.join(taken, F.col("doc_id") == F.col("taken_id"))
     return joined.select(*[docs[c] for c in docs.columns],
                          F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(fresh_name(docs, "copy")))

@@ -13,11 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerprep.session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 21
+BROADCAST_ROWS = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -133,3 +135,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(spark, name)}/{uuid.uuid4().hex[:8]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sized(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored table of a few numbers per row, sent whole to every task if it has at most ``most`` rows.
+
+    Texts that meet it in a join then stay where they are. A larger table is joined by shuffling.
+    """
+    return F.broadcast(df) if df.count() <= most else df

@@ -70,10 +70,13 @@ def test_near_duplicate_classes(docs):
 def test_near_duplicates_are_found_among_many_different_texts_in_one_bucket(spark, monkeypatch):
     import pyarrow as pa
 
+    sketch, bands = near_duplicates._bands, list(range(near_duplicates.BANDS))
+
     def one_bucket(texts: pa.Array) -> pa.Array:
-        return pa.array([{"content": t.encode(), "bands": [7]} for t in texts.to_pylist()],
-                        pa.struct([("content", pa.binary()), ("bands", pa.list_(pa.int64()))]))
+        content, own, marks = sketch(texts).flatten()
+        return pa.StructArray.from_arrays([content, pa.array([bands] * len(own), pa.list_(pa.int64())), marks], ["content", "bands", "marks"])
 
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
     monkeypatch.setattr(near_duplicates, "_bands", one_bucket)
     rows = {i: _prose(100 + i % 60, 100) + " end" * (i // 60) for i in range(64)}
     df = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
