@@ -18,7 +18,8 @@ from ledgerprep.llm.words import fresh_name
 from ledgerprep.sources.tables import read_table
 
 SAMPLE_DOCS = 64        # labelled documents per language whose text is learned
-SAMPLE_CHARS = 640      # characters taken from each of them
+PIECES = 8              # pieces taken from each of them, spread evenly from its start to its end
+PIECE_CHARS = 80        # characters of a piece
 LETTERS = 62            # symbols for letters; rarer ones share symbols
 ALPHABET = LETTERS + 2  # and one each for gaps and for letters of no sample
 LANE = 256              # symbols parsed in a row; parts of a text are parsed side by side
@@ -134,17 +135,22 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, key: str, text: str, language: str) -> LanguageModel:
-    """Fit on a bounded sample: ``SAMPLE_CHARS`` of ``SAMPLE_DOCS`` documents per language.
+    """Fit on a bounded sample: ``PIECES`` pieces of each of ``SAMPLE_DOCS`` documents per language.
 
     The documents are drawn by a hash of ``key``; rows without language or text are not drawn.
+    Pieces come from all over a text, so a header that many texts share is not taken for the language.
     """
     order = Window.partitionBy("language").orderBy("draw", "key")
     drawn = (labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
              .select(F.col(language).alias("language"), F.col(key).alias("key"), F.xxhash64(key).alias("draw"))
              .withColumn("n", F.row_number().over(order)).where(f"n <= {SAMPLE_DOCS}"))
     keys = [r["key"] for r in drawn.select("key").collect()]
+    apart = (F.length(text) - PIECE_CHARS) / (PIECES - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)),
+                         lambda i: F.substring(F.col(text), F.floor(i * apart).cast("int") + 1, F.lit(PIECE_CHARS)))
+    sample = F.when(F.length(text) > PIECES * PIECE_CHARS, F.array_join(pieces, "\n")).otherwise(F.col(text))
     rows = (labelled.where(F.col(key).isin(keys)).where(F.col(language).isNotNull())
-            .select(F.col(language).alias("l"), F.substring(text, 1, SAMPLE_CHARS).alias("t")).collect())
+            .select(F.col(language).alias("l"), sample.alias("t")).collect())
     samples: dict[str, list[str]] = {}
     for r in sorted(rows):
         samples.setdefault(r["l"], []).append(r["t"] or "")

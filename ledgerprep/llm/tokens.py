@@ -2,8 +2,9 @@
 
 Short texts are encoded whole. A huge text is encoded in overlapping chunks with offsets.
 Two neighbouring chunks are spliced where both start a token at a place that no context can
-move: before a single space between two visible characters. If the overlap holds no such
-place, it is widened. The counts equal those of encoding the text in one piece.
+move: before a single space between two visible characters, or between a letter and a mark that
+are both beyond ASCII, where no special token can lie. If the overlap holds no such place, it is widened. The counts equal those of
+encoding the text in one piece, for tokenizers that keep letters apart from other characters.
 """
 
 from __future__ import annotations
@@ -42,8 +43,12 @@ def _starts(tokenizer, text: str, begin: int, end: int) -> list[int]:
 
 def _is_stable(text: str, at: int) -> bool:
     """Whether every encoding of ``text`` starts a token at ``at``."""
-    return (0 < at < len(text) - 1 and text[at] == " "
-            and not text[at - 1].isspace() and not text[at + 1].isspace())
+    if not 0 < at < len(text) - 1:
+        return False
+    before, here, after = text[at - 1:at + 2]
+    if here == " ":
+        return not before.isspace() and not after.isspace()
+    return before > "\x7f" < here and before.isalpha() and not here.isalpha() and not here.isspace()
 
 
 def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:

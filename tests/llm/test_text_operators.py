@@ -117,6 +117,25 @@ def test_quality_counts_and_verdicts(docs, texts):
     assert rows[10][probability] < 0.5 <= rows[0][probability] == rows[1][probability]
 
 
+def test_quality_counts_match_plain_ones(docs, texts):
+    judged, counts, _ = quality.judge_quality(docs)
+    for row in judged.collect():
+        text = texts[row["doc_id"]] or ""
+        words, lines = _words(text), [line for line in text.split("\n") if line.strip(" \t\r\f\v")]
+        triples = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
+        again = {i + k for i in range(len(words) - 2) if triples[tuple(words[i:i + 3])] > 1 for k in range(3)}
+        want = (len(words), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(again))
+        assert tuple(row[counts][c] for c in ("n_words", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
+
+
+def test_languages_are_learned_from_all_over_a_text(spark):
+    header, rows = "licence text that all documents open with " * 40, []
+    for i in range(24):
+        rows.append((i, header + _prose(i, 600, "ka lo mi re" if i % 2 else "schu tze ung ber"), "ab"[i % 2]))
+    model = language.learn_languages(spark.createDataFrame(rows, "id long, text string, lang string"), "id", "text", "lang")
+    assert model.predict([_prose(50, 40, "ka lo mi re"), _prose(51, 40, "schu tze ung ber")])[0] == ["b", "a"]
+
+
 def test_languages_on_texts_not_learned(spark):
     stems = {"aa": "ka lo mi re", "bb": "schu tze ung ber", "cc": "eau oux que tre"}
     rows = [(i, _prose(i, 60, stems[k]), k) for i, k in enumerate(sorted(stems) * 12)]
@@ -137,6 +156,20 @@ def test_chunked_token_counts_equal_whole_ones():
         assert tokens.count_in_chunks(tokenizer, text, 60, 4) == len(tokenizer.encode(text, add_special_tokens=False))
 
 
+def test_text_without_spaces_is_encoded_in_small_chunks():
+    class Watched:
+        longest = 0
+
+        def encode(self, text, **options):
+            self.longest = max(self.longest, len(text))
+            return tokenizer.encode(text, **options)
+
+    tokenizer = tokens.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text, watched = "".join(random.Random(9).choices("天地玄黄宇宙洪荒日月盈昃，。！7", k=6000)), Watched()
+    assert tokens.count_in_chunks(watched, text, 500, 50) == len(tokenizer.encode(text, add_special_tokens=False))
+    assert watched.longest < 1000
+
+
 def test_archives_round_trip_in_order(spark):
     pages = {5: ("http://www.b.example/x?q=1", "same é"), 2: ("http://b.example/", "same é"), 9: (None, None), 7: ("bad\r\nurl", ""),
              1: ("http://a.example/", "WARC/1.1\r\n\r\nother\n")}
