@@ -1,11 +1,12 @@
-"""Removing passages that occur more than once in a corpus, by prefix-partitioned suffix trees.
+"""Removing passages that occur more than once in a corpus, by sorted suffixes.
 
-A suffix tree over all texts would show every repeated passage as a deep inner node. It is
-built in parts that fit in memory. Suffixes are split by a prefix: the eight-word phrase with
-the smallest hash among those that a 35-word window holds, so equal windows always meet under
-the same prefix. Prefixes that occur once have no inner node and are dropped before any text
+A suffix tree over all texts would show every repeated passage as a deep inner node. Only the
+leaves below such nodes matter here. Sorting the suffixes finds them without building the tree:
+neighbours that agree for a whole window share such a node. Suffixes are split into parts that
+fit in memory by a prefix: the eight-word phrase with the smallest hash among those that a
+35-word window holds, so equal windows always meet under the same prefix. Prefixes that occur once have no inner node and are dropped before any text
 moves. Where very many suffixes share a prefix, it grows to the whole window, and counting
-replaces the tree. Every window below a node of 35 words or more is a repeat.
+replaces sorting.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerprep.llm.words import WORD, as_bytes, find_words, fresh_name, shingles, slices, stored
+from ledgerprep.llm.words import BROADCAST_ROWS, WORD, as_bytes, find_words, fresh_name, shingles, slices, stored
 from ledgerprep.sources.tables import read_table
 
 WINDOW = 35          # words of the shortest passage that counts as repeated
@@ -189,10 +190,11 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tup
     Every copy of a passage goes, also within one document; the spacing of the rest stays.
     ``key`` must be unique. Null and empty texts have no words and give an empty text.
     """
-    found = repeated_windows(docs, key, text).groupBy("doc").agg(
-        F.collect_list(F.struct("first", "windows")).alias("runs"))
+    windows = stored(repeated_windows(docs, key, text), "repeats")
     name, doc, runs = (fresh_name(docs, n) for n in ("cut", "repeat_doc", "repeat_runs"))
-    found = stored(found, "repeats").toDF(doc, runs)
+    found = stored(windows.groupBy("doc").agg(F.collect_list(F.struct("first", "windows")).alias("runs")), "repeats-by-text").toDF(doc, runs)
+    if windows.count() <= BROADCAST_ROWS:  # then texts need not move
+        found = F.broadcast(found)
     cut = F.arrow_udf(_cut, CUT).asNondeterministic()
     joined = docs.join(found, F.col(key) == F.col(doc), "left")
     return joined.withColumn(name, cut(F.col(text), F.col(runs))).drop(doc, runs), name
