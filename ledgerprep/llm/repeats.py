@@ -4,9 +4,9 @@ A suffix tree over all texts would show every repeated passage as a deep inner n
 leaves below such nodes matter here. Sorting the suffixes finds them without building the tree:
 neighbours that agree for a whole window share such a node. Suffixes are split into parts that
 fit in memory by a prefix: the eight-word phrase with the smallest hash among those that a
-35-word window holds, so equal windows always meet under the same prefix. Prefixes that occur once have no inner node and are dropped before any text
-moves. Where very many suffixes share a prefix, it grows to the whole window, and counting
-replaces sorting.
+35-word window holds, so equal windows always meet under the same prefix. Prefixes that occur
+once have no inner node and are dropped before any text moves. Where very many suffixes share a
+prefix, it grows to the whole window, and counting replaces sorting.
 """
 
 from __future__ import annotations
