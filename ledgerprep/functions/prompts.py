@@ -36,12 +36,12 @@ def with_narrative(df: DataFrame, out: str = "narrative",
                    fields: Sequence[tuple[str, str]] = NARRATIVE_FIELDS,
                    head: str = NARRATIVE_HEAD, tail: str = NARRATIVE_TAIL,
                    absent: str = ABSENT_TEXT, missing: str = MISSING_TEXT,
-                   present_col: str | None = None) -> DataFrame:
+                   present_col: str | None = None, extra: Column | None = None) -> DataFrame:
     """Add the user turn: lead sentence, one aligned ``caption: value`` line per field, question.
 
     ``present_col`` names an ``array<string>`` column of the columns each row's
     source file had (rows from CSV exports with differing headers); a field outside
-    it prints ``absent``.
+    it prints ``absent``. ``extra`` is text between the field lines and the question.
     """
     staged = df
     parts: list[Column] = [F.lit(head)]
@@ -54,6 +54,8 @@ def with_narrative(df: DataFrame, out: str = "narrative",
         if present_col is not None:
             value = F.when(F.array_contains(F.col(present_col), F.lit(column)), value).otherwise(F.lit(absent))
         parts += [F.lit(f"  {caption.ljust(CAPTION_WIDTH)}: "), value, F.lit("\n")]
+    if extra is not None:
+        parts.append(extra)
     parts.append(F.lit(tail))
     return staged.withColumn(out, F.concat(*parts)).drop(*temp)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerprep.functions.chat import CHATML, ChatTemplate, render_turns
@@ -60,9 +60,12 @@ def with_messages(df: DataFrame, vocab: LabelVocabulary, out: str = "messages",
 
 
 def with_training_text(df: DataFrame, vocab: LabelVocabulary, template: ChatTemplate = CHATML,
-                       out: str = "text", present_col: str | None = None) -> DataFrame:
-    """Add the rendered training text: the three turns flattened by ``template`` in one ``concat``."""
-    staged = with_canonical_label(with_narrative(spread(df), "__narrative", present_col=present_col), vocab,
+                       out: str = "text", present_col: str | None = None, extra: Column | None = None) -> DataFrame:
+    """Add the rendered training text: the three turns flattened by ``template`` in one ``concat``.
+
+    ``extra`` is text that the user turn shows after its field lines.
+    """
+    staged = with_canonical_label(with_narrative(spread(df), "__narrative", present_col=present_col, extra=extra), vocab,
                                   "__label")
     turns = [("system", F.lit(system_prompt_text(vocab))), ("user", F.col("__narrative")),
              ("assistant", F.col("__label"))]
