@@ -1,19 +1,20 @@
 """A hierarchical Pitman-Yor language model over a whole corpus.
 
-Words are dishes in restaurants. There is one restaurant for each preceding word, and all of
-them share one parent, the restaurant of words without context, whose own parent spreads its
-probability evenly over the vocabulary. Customers are reseated in sweeps; the last seating is
-the average of several.
-
-Given the sizes of the restaurants, the seating of one pair of words does not depend on other
-pairs, so every sweep runs over all pairs in parallel and only the sizes are exchanged between
-sweeps. A pair that occurs once has one table and never moves. The texts are scored with the
-frequent words and pairs at hand and a join for the others.
+Words are dishes in restaurants. Every frequent word has a restaurant for the words that
+follow it, and all of them share one parent, the restaurant of words without context. The
+other words are one dish and one context together; within them, a word's share follows its count.
+
+The tables of all restaurants are drawn by Gibbs sampling. Given one random number per
+restaurant, the tables of different pairs of words are independent, so each sweep draws every
+pair anew in parallel, from the exact distribution given the rest. The parent's probabilities
+are those of the sweep before. Draws are seeded by pair and do not depend on partitions.
+A pair that occurs once has one table and never moves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,155 +27,169 @@ from ledgerprep.sources.tables import read_table
 
 DISCOUNT, PARENT_DISCOUNT = 0.75, 0.7
 STRENGTH, PARENT_STRENGTH = 5.0, 20.0
-SWEEPS, SAMPLES = 3, 3
-EXACT_CUSTOMERS = 32         # customers seated one by one; later ones arrive in groups
-FREQUENT_WORDS = 1 << 17     # most words whose probabilities every task holds (4 MB)
+BURN_IN, SAMPLES = 4, 4
+EXACT_CUSTOMERS = 256        # customers whose tables are drawn exactly; later ones arrive in groups
+OWN_WORDS = (1 << 18) - 1    # most words with a restaurant of their own
 FREQUENT_PAIRS = 1 << 20     # most pairs of words that every task holds (16 MB)
+ID_BITS = 20
+AT_ONCE = 1 << 21            # tokens or pairs that a task works on together
 END = np.uint64(0x5BD1E995A3C59AC3)
+WORD_KEY = np.uint64(1 << 63)   # marks keys that are words, not pairs
+TOKENS, KNOWN, BASE, SCORE = 1, 2, 3, 4   # what a text's own entries hold, in the key's upper bits
 
 
-def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, preceding hash and text index of every token: the words in lower case (A-Z), then an end.
-
-    A text's first token follows an end.
-    """
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text index of every token: the words in lower case (A-Z), then an end."""
     w: Words = find_words([t.translate(ASCII_LOWER) for t in texts])
     words = np.full(len(w.hash) + len(texts), END, np.uint64)
     words[np.arange(len(w.hash)) + w.text_of] = w.hash
-    before = np.concatenate([[END], words])[:len(words)]
-    return words, before, np.repeat(np.arange(len(texts)), np.diff(w.first) + 1)
+    return words, np.repeat(np.arange(len(texts)), np.diff(w.first) + 1)
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in sorted ``values``, and whether it is there."""
+    if not len(values):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return place, values[place] == wanted
+
+
+def _dishes(own: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Dish of each token (0 for words without a restaurant), and the pair it forms with the token before.
+
+    A text's first token follows an end.
+    """
+    place, there = _find(own, np.append(words, END))
+    dish = np.where(there, place + 1, 0)
+    before = np.concatenate([dish[-1:], dish[:-2]])
+    return dish[:-1], (before << ID_BITS) | dish[:-1]
+
+
+def _counts(values: Iterator[np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
+    """Distinct values and how often each occurs, summed over many texts at once."""
+    held, size = [], 0
+
+    def summed():
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=[name, "n"])
+
+    for part in values:
+        held.append(part)
+        size += len(part)
+        if size > AT_ONCE:
+            yield summed()
+            held, size = [], 0
+    if held:
+        yield summed()
+
+
+@cache
+def _seatings(discount: float) -> np.ndarray:
+    """Logarithm of the weight of all ways to seat c customers at t tables, at [c, t] (generalised Stirling numbers)."""
+    ways = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
+    ways[1, 1] = 0
+    tables = np.arange(EXACT_CUSTOMERS + 1)
+    for c in range(1, EXACT_CUSTOMERS):
+        joined = ways[c, :c + 1] + np.log(np.maximum(c - discount * tables[:c + 1], 1e-300))
+        ways[c + 1, 1:c + 2] = np.logaddexp(np.append(joined[1:], -np.inf), ways[c, :c + 1])
+    return ways
+
+
+def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, luck: np.ndarray) -> np.ndarray:
+    """Tables that the ``customers`` of each dish take, when each table has ``weight``.
+
+    ``luck`` is a random number from 0 to 1 for each dish. Up to ``EXACT_CUSTOMERS`` customers
+    are seated by the exact distribution. Later ones arrive in groups of a sixteenth of those
+    present, with the chance of a new table that the exact distribution tends to.
+    """
+    first = np.minimum(customers, EXACT_CUSTOMERS)
+    log_weight = np.log(weight * (first / np.maximum(customers, 1)) ** discount + 1e-300)
+    tables, ways = first.astype(float).clip(max=1), _seatings(discount)
+    order = np.argsort(first, kind="stable")
+    sizes, starts = np.unique(first[order], return_index=True)
+    for c, lo, hi in zip(sizes, starts, np.append(starts, len(order))[1:], strict=True):
+        step = max(1, AT_ONCE // max(c, 1))
+        for at in (order[i:min(i + step, hi)] for i in range(lo, hi if c > 1 else lo, step)):
+            chance = ways[c, 1:c + 1] + log_weight[at, None] * np.arange(1, c + 1)
+            chance = np.cumsum(np.exp(chance - chance.max(1, keepdims=True)), axis=1)
+            tables[at] = 1 + (chance[:, :-1] < luck[at, None] * chance[:, -1:]).sum(1)
+    seated, on, turn = EXACT_CUSTOMERS, np.flatnonzero(customers > EXACT_CUSTOMERS), 0
+    while len(on):
+        coming = np.minimum(seated // 16, customers[on] - seated)
+        new = weight[on] * (seated / customers[on]) ** discount
+        turn += 1
+        tables[on] += np.floor(coming * new / (new + seated - discount * tables[on]) + (luck[on] + turn * 0.618034) % 1)
+        seated += seated // 16
+        on = on[customers[on] > seated]
+    return tables
+
+
+class Sample(NamedTuple):
+    """One state of the sampler, an entry per dish or context.
+
+    ``fresh`` and ``prior`` gave the weights of new tables when it was drawn. ``room`` is the weight
+    that each restaurant then gives its parent, and ``chance`` the parent's probability of each dish.
+    """
+
+    turn: int
+    fresh: np.ndarray
+    prior: np.ndarray
+    room: np.ndarray
+    chance: np.ndarray
 
 
-def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(mix(before) + words)
+def _tables(pairs: np.ndarray, n: np.ndarray, turn: int, fresh: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    luck = (mix(mix(pairs.view(np.uint64)) + np.uint64(turn)) >> np.uint64(11)) / 2.0 ** 53
+    return draw_tables(n, fresh[pairs >> ID_BITS] * prior[pairs & ((1 << ID_BITS) - 1)], DISCOUNT, luck)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Times that each word follows each other one, summed over a batch of texts."""
+def _mass(pairs: np.ndarray, n: np.ndarray, samples: list[tuple]) -> np.ndarray:
+    """What is left of each pair's customers after the discount, as the mean of the samples."""
+    return n - DISCOUNT * sum(_tables(pairs, n, *s) for s in samples) / len(samples)
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs and their counts, many at a time."""
+    held, size = [], 0
     for batch in batches:
-        parts = [tokens(group)[:2] for group in slices(as_bytes(batch["text"]))]
-        if not parts:
-            continue
-        words, before = (np.concatenate(p) for p in zip(*parts, strict=True))
-        _, at, times = np.unique(_pair_keys(before, words), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(before[at].view(np.int64)), pa.array(words[at].view(np.int64)), pa.array(times)],
-                                         names=["before", "word", "n"])
+        held.append(batch)
+        size += len(batch)
+        if size > AT_ONCE // 8:
+            yield tuple(np.concatenate([b[c].to_numpy() for b in held]) for c in ("pair", "n"))
+            held, size = [], 0
+    if size:
+        yield tuple(np.concatenate([b[c].to_numpy() for b in held]) for c in ("pair", "n"))
 
 
 class Sizes(NamedTuple):
-    """Customers of all context restaurants, customers and tables of their parent, and the vocabulary."""
+    """Tokens and distinct words learned from, and those of them without a restaurant of their own."""
 
     customers: int
-    parent_customers: float
-    parent_tables: float
     vocabulary: int
-
-    def unknown(self) -> float:
-        """Probability of one word outside the vocabulary, without context."""
-        escape = (PARENT_STRENGTH + PARENT_DISCOUNT * self.parent_tables) / (PARENT_STRENGTH + self.parent_customers)
-        return escape / (self.vocabulary + 1)
+    rare_customers: int
+    rare_words: int
 
 
 class Model(NamedTuple):
-    """What was learned, as tables.
+    """What was learned: counts of all words and pairs, and states of the sampler.
 
-    ``words``: word, total, ``room`` (weight of a new table in the restaurant of the words that
-    follow it) and ``chance`` (its probability without context). ``pairs``: before, word, n and
-    ``mass`` (its customers after the discount).
+    ``own`` holds the words with a restaurant, sorted; dish and context 0 stands for all others.
+    ``totals`` are the customers of each restaurant.
     """
 
     words: DataFrame
     pairs: DataFrame
+    own: np.ndarray
+    totals: np.ndarray
+    samples: list[Sample]
 
 
-def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
-    """Tables that ``customers`` of one dish take, one array entry per dish and restaurant.
-
-    ``fresh`` is the weight of a new table. After the first few, customers arrive in groups
-    of a sixteenth of those present, so a dish costs steps by the logarithm of its count.
-    """
-    tables = np.minimum(customers, 1).astype(float)
-    on = np.flatnonzero(customers > 1)
-    seated = 1
-    while len(on):
-        group = max(1, seated // 16) if seated >= EXACT_CUSTOMERS else 1
-        coming = np.minimum(group, customers[on] - seated)
-        t, f = tables[on], fresh[on]
-        chance = f / (f + np.maximum(seated - discount * t, 1e-9))
-        tables[on] = t + (draw.random(len(on)) < chance if group == 1 else draw.binomial(coming, chance))
-        seated += group
-        on = on[customers[on] > seated]
-    return tables
-
-
-def _seat_pairs(samples: int, turn: int):
-    def run(batches):
-        for batch in batches:
-            n, fresh = batch["n"].to_numpy(), batch["fresh"].to_numpy()
-            first = batch["before"].to_numpy()[:1].view(np.uint64) ^ batch["word"].to_numpy()[:1].view(np.uint64)
-            draw = np.random.default_rng([turn, *mix(first).tolist()])
-            tables = sum(seat(n, fresh, DISCOUNT, draw) for _ in range(samples)) / samples
-            yield pa.RecordBatch.from_arrays([batch["before"], batch["word"], batch["n"], pa.array(tables)],
-                                             names=["before", "word", "n", "tables"])
-    return run
-
-
-def _seat_guests(vocabulary: int, parent_tables: float, samples: int, turn: int):
-    """Adds the tables that each word takes in the parent restaurant."""
-    def run(batches):
-        for batch in batches:
-            guests = np.rint(batch["guests"].to_numpy()).astype(np.int64)
-            draw = np.random.default_rng([turn, *mix(batch["word"].to_numpy()[:1].view(np.uint64)).tolist()])
-            fresh = np.full(len(guests), (PARENT_STRENGTH + PARENT_DISCOUNT * parent_tables) / (vocabulary + 1))
-            above = sum(seat(guests, fresh, PARENT_DISCOUNT, draw) for _ in range(samples)) / samples
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above)], names=[*batch.schema.names, "above"])
-    return run
-
-
-def fit_model(texts: DataFrame, text: str = "text") -> tuple[Model, Sizes]:
-    """The model learned from all ``texts``, and the sizes of its restaurants."""
-    counted = texts.select(F.col(text).alias("text")).mapInArrow(_count_pairs, "before long, word long, n long")
-    pairs = stored(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "word-pairs")
-    # Every token is followed by another one, so a word has as many customers in its restaurant as it occurs.
-    one = F.lit(1.0)
-    alone = stored(pairs.select("word", "n", F.lit(0.0).alias("tables"), one.alias("guests"))
-                   .union(pairs.select("before", F.lit(0), one, F.lit(0.0)))
-                   .groupBy("word").agg(F.sum("n").alias("total"), F.sum("tables").alias("tables"), F.sum("guests").alias("guests")),
-                   "vocabulary")
-    first = alone.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("guests"), F.lit(0.0))).first()
-    sizes = Sizes(first[1], first[2], float(first[0]), first[0])
-    several = pairs.where("n > 1")
-
-    def with_chances(counts: DataFrame, sizes: Sizes) -> DataFrame:
-        chance = (F.col("guests") - PARENT_DISCOUNT * F.col("above")) / (PARENT_STRENGTH + sizes.parent_customers) + sizes.unknown()
-        return counts.select("word", "total", (STRENGTH + DISCOUNT * F.col("tables")).alias("room"), chance.alias("chance"))
-
-    words = with_chances(alone.withColumn("above", one), sizes)
-    for turn in range(SWEEPS):
-        samples = SAMPLES if turn == SWEEPS - 1 else 1
-        placed = (several.join(words.select("word", "chance"), "word")
-                  .join(words.select(F.col("word").alias("before"), "room"), "before")
-                  .select("before", "word", "n", (F.col("room") * F.col("chance")).alias("fresh")))
-        seated = stored(placed.mapInArrow(_seat_pairs(samples, turn), "before long, word long, n long, tables double"), "seating")
-        more = F.col("tables") - 1
-        counts = (alone.union(seated.select("word", F.lit(0), F.lit(0.0), more)).union(seated.select("before", F.lit(0), more, F.lit(0.0)))
-                  .groupBy("word").agg(F.sum("total").alias("total"), F.sum("tables").alias("tables"), F.sum("guests").alias("guests")))
-        counts = stored(counts.mapInArrow(_seat_guests(sizes.vocabulary, sizes.parent_tables, samples, turn),
-                                          "word long, total long, tables double, guests double, above double"), "restaurants")
-        sums = counts.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in ("guests", "above")]).first()
-        sizes = sizes._replace(parent_customers=sums[0], parent_tables=sums[1])
-        words = with_chances(counts, sizes)
-    masses = (pairs.where("n = 1").withColumn("mass", F.lit(1 - DISCOUNT))
-              .union(seated.select("before", "word", "n", F.col("n") - DISCOUNT * F.col("tables"))))
-    return Model(words, masses), sizes
-
-
-def _most_frequent(table: DataFrame, count: str, most: int) -> pa.Table:
-    """The rows with the highest ``count``, ``most`` at most.
+def _most_frequent(table: DataFrame, most: int) -> pa.Table:
+    """The rows with the highest ``n``, ``most`` at most.
 
     The least count is read from a histogram of counts in steps of a sixteenth of an octave.
     """
-    step = F.floor(F.log2(count) * 16)
+    step = F.floor(F.log2("n") * 16)
     least, rows = 0, 0
     for bar in sorted(table.groupBy(step.alias("step")).count().collect(), reverse=True):
         rows += bar["count"]
@@ -184,78 +199,133 @@ def _most_frequent(table: DataFrame, count: str, most: int) -> pa.Table:
     return table.where(step >= least).toArrow()
 
 
-def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each wanted value in sorted ``values``, and whether it is there."""
-    if not len(values):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    place = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-    return place, values[place] == wanted
+def _per_dish(parts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of ``tables`` by context and of ``guests`` by dish."""
+    sums = parts.groupBy("dish").agg(F.sum("tables").alias("tables"), F.sum("guests").alias("guests")).toArrow()
+    out = np.zeros((2, size))
+    out[:, sums["dish"].to_numpy()] = sums["tables"].to_numpy(), sums["guests"].to_numpy()
+    return out[0], out[1]
 
 
-SCORED = "row long, doc long, before long, word long, times long, known long, base double, score double"
+def fit_model(texts: DataFrame, text: str = "text") -> tuple[Model, Sizes]:
+    """The model learned from all ``texts``, and their sizes."""
+    context = texts.sparkSession.sparkContext
+    texts = texts.select(F.col(text).alias("text"))
+
+    def hashes(batches):
+        return (tokens(group)[0] for batch in batches for group in slices(as_bytes(batch["text"])))
+
+    words = stored(texts.mapInArrow(lambda batches: _counts(hashes(batches), "word"), "word long, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    customers, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = _most_frequent(words, OWN_WORDS)
+    own = top["word"].to_numpy().view(np.uint64)
+    order = np.argsort(own)
+    own, totals = own[order], top["n"].to_numpy()[order]
+    sizes = Sizes(customers, vocabulary, customers - int(totals.sum()), vocabulary - len(own))
+    # Every token is followed by another one, so a word has as many customers in its restaurant as it occurs.
+    totals = np.append(sizes.rare_customers, totals)
+    shared = context.broadcast(own)
+    pairs = stored(texts.mapInArrow(lambda batches: _counts((_dishes(shared.value, w)[1] for w in hashes(batches)), "pair"), "pair long, n long")
+                   .groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
+
+    size, sums = len(totals), "dish long, tables double, guests double"
+    one, none = F.lit(1.0).alias("tables"), F.lit(0.0).alias("guests")
+    before, dish = F.shiftright("pair", ID_BITS).alias("dish"), F.col("pair").bitwiseAND((1 << ID_BITS) - 1).alias("dish")
+    least = _per_dish(pairs.select(before, one, none).union(pairs.select(dish, none, one)), size)
+    draw = np.random.default_rng(7)
+    tables, guests = least
+    above = np.minimum(guests, 1)
+    chance, samples = np.full(size, 1 / size), []
+    for turn in range(BURN_IN + SAMPLES):
+        fresh, prior = DISCOUNT * draw.gamma(STRENGTH / DISCOUNT + tables), chance
+        state = context.broadcast((turn, fresh, prior))
+
+        def seat(batches):
+            for pair, n in _bundles(batches):
+                more = _tables(pair, n, *state.value) - 1
+                both = [np.bincount(at, more, size) for at in (pair >> ID_BITS, pair & ((1 << ID_BITS) - 1))]
+                at = np.flatnonzero(both[0] + both[1])
+                yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(b[at]) for b in both)], names=["dish", "tables", "guests"])
+
+        tables, guests = (a + b for a, b in zip(least, _per_dish(pairs.where("n > 1").mapInArrow(seat, sums), size), strict=True))
+        spread = PARENT_DISCOUNT * draw.gamma(PARENT_STRENGTH / PARENT_DISCOUNT + above.sum()) / size
+        above = draw_tables(guests.astype(np.int64), np.full(size, spread), PARENT_DISCOUNT, draw.random(size))
+        left = PARENT_STRENGTH + PARENT_DISCOUNT * above.sum()
+        chance = (guests - PARENT_DISCOUNT * above + left / size) / (PARENT_STRENGTH + guests.sum())
+        if turn >= BURN_IN:
+            samples.append(Sample(turn, fresh, prior, STRENGTH + DISCOUNT * tables, chance))
+    return Model(words, pairs, own, totals, samples), sizes
+
+
+def pair_masses(model: Model) -> DataFrame:
+    """Every pair (``key``) with its customers after the discount (``value``)."""
+    draws = model.pairs.sparkSession.sparkContext.broadcast([s[:3] for s in model.samples])
+
+    def discounted(batches):
+        for pair, n in _bundles(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(_mass(pair, n, draws.value))], names=["key", "value"])
+
+    once = model.pairs.where("n = 1").select(F.col("pair").alias("key"), F.lit(1 - DISCOUNT).alias("value"))
+    return once.union(model.pairs.where("n > 1").mapInArrow(discounted, "key long, value double"))
 
 
 def score_texts(docs: DataFrame, model: Model, sizes: Sizes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, tokens, known tokens, and the base and model log10 probabilities of every text.
 
-    Null and empty texts consist of their end only. Every row gets a result of its own, also
-    where several have the same ``key``.
+    A probability is the mean of those that the samples predict. Null and empty texts consist of
+    their end only. Every row gets a result of its own, also where several have the same ``key``.
+    Frequent words and pairs are at hand in every task; the others are looked up by one join.
     """
-    norm = float(np.log10(sizes.customers + 0.5 * (sizes.vocabulary + 1))) if sizes.customers else 0.0
-    top = _most_frequent(model.words, "total", FREQUENT_WORDS).sort_by("word")
-    heads = [top[c].to_numpy() for c in ("word", "total", "room", "chance")]
-    top = _most_frequent(model.pairs, "n", FREQUENT_PAIRS)
-    pair_keys = _pair_keys(*(top[c].to_numpy().view(np.uint64) for c in ("before", "word")))
-    order = np.argsort(pair_keys)
-    head = docs.sparkSession.sparkContext.broadcast((*heads, pair_keys[order], top["mass"].to_numpy()[order]))
+    norm = float(np.log10(sizes.customers + 0.5 * (sizes.vocabulary + 1)))
+    rare_norm = float(np.log10(sizes.rare_customers + 0.5 * (sizes.rare_words + 1)))
+    top = _most_frequent(model.pairs, FREQUENT_PAIRS).sort_by("pair")
+    frequent, n = (top[c].to_numpy() for c in ("pair", "n"))
+    rooms, chances = (np.stack([s[i] for s in model.samples], axis=1) for i in (3, 4))
+    head = docs.sparkSession.sparkContext.broadcast(
+        (model.own, model.totals, rooms, chances, frequent, _mass(frequent, n, [s[:3] for s in model.samples])))
 
     def score(batches):
-        words, totals, rooms, chances, pairs, masses = head.value
-        base = np.log10(totals + 0.5) - norm
+        own, totals, rooms, chances, frequent, masses = head.value
+        base, full = np.log10(totals + 0.5) - norm, np.log10(STRENGTH + totals)
         for batch in batches:
             rows, done = batch["row"].to_numpy(), 0
             for group in slices(as_bytes(batch["text"])):
-                found, before, owner = tokens(group)
-                n, pair = len(group), _pair_keys(before, found)
-                (at, hit), (by, near), (both, met) = _find(words, found.view(np.int64)), _find(words, before.view(np.int64)), _find(pairs, pair)
-                hit &= near & met
-                at, by, both, who = at[hit], by[hit], both[hit], owner[hit]
-                own = np.log10((masses[both] + rooms[by] * chances[at]) / (STRENGTH + totals[by]))
-                known = np.bincount(who, minlength=n)
-                left = np.flatnonzero(~hit)
-                _, some, times = np.unique(mix(pair[left] + owner[left].astype(np.uint64)), return_index=True, return_counts=True)
-                left = left[some]
-                k = len(left)
-                blank, none = np.arange(n + k) < n, np.zeros(n, np.int64)
-                columns = [
-                    np.concatenate([rows[done:done + n], rows[done + owner[left]]]),
-                    pa.concat_arrays([batch["doc"].slice(done, n), pa.nulls(k, pa.int64())]),
-                    pa.array(np.concatenate([none, before[left].view(np.int64)]), mask=blank),
-                    pa.array(np.concatenate([none, found[left].view(np.int64)]), mask=blank),
-                    np.concatenate([known, times]), np.concatenate([known, np.zeros(k, np.int64)]),
-                    np.concatenate([np.bincount(who, base[at], n), np.zeros(k)]),
-                    np.concatenate([np.bincount(who, own, n), np.zeros(k)]),
-                ]
-                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
-                                                 names=[f.split()[0] for f in SCORED.split(", ")])
-                done += n
+                words, owner = tokens(group)
+                dish, pair = _dishes(own, words)
+                before, size = pair >> ID_BITS, len(group)
+                parent = np.einsum("ij,ij->i", rooms[before], chances[dish]) / rooms.shape[1]
+                at, hit = _find(frequent, pair)
+                sure = np.where(hit, np.log10(np.where(hit, masses[at] if len(masses) else 0, 0) + parent), 0) - full[before]
+                rare, open_ = np.flatnonzero(dish == 0), np.flatnonzero(~hit)
+                sums = [np.bincount(owner, minlength=size), np.bincount(owner, dish > 0, size),
+                        np.bincount(owner, np.where(dish > 0, base[dish], 0), size), np.bincount(owner, sure, size)]
+                here = rows[done:done + size]
+                whose = np.concatenate([np.tile(np.arange(size), 4), owner[rare], owner[open_]])
+                keys = np.concatenate([*((kind << 60) | here for kind in (TOKENS, KNOWN, BASE, SCORE)),
+                                       (words[rare] | WORD_KEY).view(np.int64), pair[open_]])
+                # Single precision is enough for one token and takes half the room in the shuffle.
+                values = np.concatenate([*sums, np.zeros(len(rare)), parent[open_].astype(np.float32)])
+                yield pa.RecordBatch.from_arrays([pa.array(here[whose]), batch["doc"].slice(done, size).take(pa.array(whose)), pa.array(keys), pa.array(values)],
+                                                 names=["row", "doc", "key", "x"])
+                done += size
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc"),
-                        F.col(text).alias("text")).mapInArrow(score, SCORED)
-    parts = stored(parts, "scores")
-    ready = parts.where("word is null").select("row", "doc", "times", "known", "base", "score")
-    seen = (parts.where("word is not null").select("row", "doc", "before", "word", "times")
-            .join(model.pairs.select("before", "word", "mass"), ["before", "word"], "left")
-            .join(model.words.select("word", "total", "chance"), "word", "left")
-            .join(model.words.select(F.col("word").alias("before"), "room", F.col("total").alias("customers")), "before", "left"))
-    chance = ((F.coalesce("mass", F.lit(0.0)) + F.coalesce("room", F.lit(STRENGTH)) * F.coalesce("chance", F.lit(float(sizes.unknown()))))
-              / (STRENGTH + F.coalesce("customers", F.lit(0))))
-    rare = seen.select("row", "doc", "times", F.when(F.col("total") > 0, F.col("times")).otherwise(0).alias("known"),
-                       (F.col("times") * (F.log10(F.coalesce("total", F.lit(0)) + 0.5) - norm)).alias("base"),
-                       (F.col("times") * F.log10(chance)).alias("score"))
-    return (ready.union(rare).groupBy("row")
-            .agg(F.max("doc").alias(key), F.sum("times").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
-                 F.sum("score").alias("score")).drop("row"))
+                        F.col(text).alias("text")).mapInArrow(score, "row long, doc long, key long, x double")
+    rare_words = model.words.select(F.col("word").bitwiseOR(F.lit(-1 << 63)).alias("key"), F.col("n").cast("double").alias("value"))
+    found = parts.join(pair_masses(model).union(rare_words), "key", "left")
+    kind, value, x = F.shiftright("key", 60), F.coalesce("value", F.lit(0.0)), F.col("x")
+    word = F.col("key") < 0
+
+    def total(of: int, otherwise):
+        return F.sum(F.when(kind == of, x).otherwise(otherwise))
+
+    return found.groupBy("row", "doc").agg(
+        total(TOKENS, 0.0).cast("long").alias("n_tokens"),
+        total(KNOWN, F.when(word & F.col("value").isNotNull(), 1.0).otherwise(0.0)).cast("long").alias("n_known"),
+        total(BASE, F.when(word, F.log10(value + 0.5) - norm).otherwise(0.0)).alias("base_score"),
+        total(SCORE, F.when(word, F.log10(value + 0.5) - rare_norm).when(kind == 0, F.log10(value + x)).otherwise(0.0)).alias("score"),
+    ).select(F.col("doc").alias(key), "n_tokens", "n_known", "base_score", "score")
 
 
 def run_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,8 +93,6 @@ def test_a_document_delivered_twice_keeps_its_text(spark):
 
 
 def test_probability_jaccard_matches_its_definition():
-    import numpy as np
-
     x, y = {1: 2, 2: 1, 5: 4, 9: 1}, {1: 1, 2: 3, 5: 4, 7: 2}
     keys = set(x) | set(y)
     want = sum(1 / sum(max(x.get(k, 0) / x[d], y.get(k, 0) / y[d]) for k in keys) for d in set(x) & set(y))
@@ -242,6 +241,36 @@ def test_language_model_learns_which_word_follows_which(spark):
     assert sorted((r["doc_id"], r["n_tokens"]) for r in twice) == [(1, 6), (1, 6), (2, 6)]
 
 
+def test_probabilities_after_each_word_sum_to_one(spark):
+    # Made-up text for the test, with pairs that occur once, some times, and many times.
+    train = spark.createDataFrame([(i, _prose(i, 200, "ka lo") + " ka lo" * 90) for i in range(30)], "doc_id long, text string")
+    model, sizes = language_model.fit_model(train)
+    after = np.mean([s.room for s in model.samples], axis=0)
+    for r in language_model.pair_masses(model).collect():
+        after[r["key"] >> language_model.ID_BITS] += r["value"]
+    assert after == pytest.approx(language_model.STRENGTH + model.totals)
+    assert all(s.chance.sum() == pytest.approx(1) for s in model.samples)
+    again, _ = language_model.fit_model(train.repartition(5))
+    scores = [sorted(map(tuple, language_model.score_texts(t, m, sizes).collect())) for t, m in ((train, model), (train.repartition(3), again))]
+    assert np.array(scores[0]) == pytest.approx(np.array(scores[1]))
+
+
+def test_tables_follow_their_exact_distribution():
+    # Weights of all seatings of four customers, one customer after the other.
+    d, weight, ways = 0.75, 1.3, Counter({(1,): 1.0})
+    for _ in range(3):
+        grown = Counter()
+        for seats, w in ways.items():
+            grown[(*seats, 1)] += w
+            for i, s in enumerate(seats):
+                grown[(*seats[:i], s + 1, *seats[i + 1:])] += w * (s - d)
+        ways = grown
+    expected = np.bincount([len(s) for s in ways], [w * weight ** len(s) for s, w in ways.items()])
+    luck = (np.arange(100_000) + 0.5) / 100_000
+    got = np.bincount(language_model.draw_tables(np.full(100_000, 4), np.full(100_000, weight), d, luck).astype(int))
+    assert got / 100_000 == pytest.approx(expected / expected.sum(), abs=1e-4)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.duplicate_classes(none).isEmpty()
