@@ -30,9 +30,10 @@ STRENGTH, PARENT_STRENGTH = 5.0, 20.0
 BURN_IN, SAMPLES = 4, 4
 EXACT_CUSTOMERS = 256        # customers whose tables are drawn exactly; later ones arrive in groups
 OWN_WORDS = (1 << 18) - 1    # most words with a restaurant of their own
-FREQUENT_PAIRS = 1 << 20     # most pairs of words that every task holds (16 MB)
+FREQUENT_PAIRS = 1 << 22     # most pairs of words that every task holds (64 MB)
 ID_BITS = 20
-AT_ONCE = 1 << 21            # tokens or pairs that a task works on together
+AT_ONCE = 1 << 21            # numbers that a task works on together
+COUNTED_AT_ONCE = 1 << 22    # tokens that a task counts before it passes the counts on
 END = np.uint64(0x5BD1E995A3C59AC3)
 WORD_KEY = np.uint64(1 << 63)   # marks keys that are words, not pairs
 TOKENS, KNOWN, BASE, SCORE = 1, 2, 3, 4   # what a text's own entries hold, in the key's upper bits
@@ -76,7 +77,7 @@ def _counts(values: Iterator[np.ndarray], name: str) -> Iterator[pa.RecordBatch]
     for part in values:
         held.append(part)
         size += len(part)
-        if size > AT_ONCE:
+        if size > COUNTED_AT_ONCE:
             yield summed()
             held, size = [], 0
     if held:
@@ -306,12 +307,12 @@ def score_texts(docs: DataFrame, model: Model, sizes: Sizes, key: str = "doc_id"
                                        (words[rare] | WORD_KEY).view(np.int64), pair[open_]])
                 # Single precision is enough for one token and takes half the room in the shuffle.
                 values = np.concatenate([*sums, np.zeros(len(rare)), parent[open_].astype(np.float32)])
-                yield pa.RecordBatch.from_arrays([pa.array(here[whose]), batch["doc"].slice(done, size).take(pa.array(whose)), pa.array(keys), pa.array(values)],
-                                                 names=["row", "doc", "key", "x"])
+                yield pa.RecordBatch.from_arrays([pa.array(here[whose]), batch["doc"].slice(done, size).take(pa.array(whose)), pa.array(values), pa.array(keys)],
+                                                 names=["row", "doc", "x", "key"])
                 done += size
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc"),
-                        F.col(text).alias("text")).mapInArrow(score, "row long, doc long, key long, x double")
+                        F.col(text).alias("text")).mapInArrow(score, "row long, doc long, x double, key long")
     rare_words = model.words.select(F.col("word").bitwiseOR(F.lit(-1 << 63)).alias("key"), F.col("n").cast("double").alias("value"))
     found = parts.join(pair_masses(model).union(rare_words), "key", "left")
     kind, value, x = F.shiftright("key", 60), F.coalesce("value", F.lit(0.0)), F.col("x")
