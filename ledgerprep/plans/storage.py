@@ -76,8 +76,5 @@ def inference_requests(df: DataFrame, vocab, model: str = DEFAULT_MODEL_NAME) ->
 def run_inference_requests_job(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL_NAME) -> DataFrame:
     """Serving requests for every transaction, written as JSON Lines (one object per line)."""
     requests = inference_requests(payments(spark, data_dir), vocabulary(spark, data_dir), model)
-    path = work_dir(spark, "requests")
-    requests.write.parquet(f"{path}/table")
-    stored = spark.read.parquet(f"{path}/table")
-    write_json_lines(stored, f"{path}/jsonl", ["model", "messages", "max_tokens", "temperature"])
-    return stored
+    write_json_lines(requests, f"{work_dir(spark, 'requests')}/jsonl", ["model", "messages", "max_tokens", "temperature"])
+    return requests

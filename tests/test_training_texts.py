@@ -67,3 +67,11 @@ def test_inference_requests_hold_no_answer(spark, scratch):
     assert [json.loads(line) for line in lines] == [{
         "model": "own-name", "max_tokens": 10, "temperature": 0.0,
         "messages": [{"role": "system", "content": SYSTEM}, {"role": "user", "content": USER}]}]
+
+
+def test_many_requests_take_little_room(spark, scratch):
+    requests = inference_requests(_payment(spark), _vocabulary(spark)).crossJoin(spark.range(1000)).coalesce(1)
+    write_json_lines(requests, scratch, ["model", "messages", "max_tokens", "temperature"])
+    lines = spark.read.text(scratch).agg(F.count("*"), F.sum(F.octet_length("value"))).first()
+    files = spark.read.format("binaryFile").load(scratch).agg(F.sum("length")).first()
+    assert lines[0] == 1000 and files[0] * 5 < lines[1]
