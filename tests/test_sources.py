@@ -119,3 +119,17 @@ def test_read_csv_with_missing_tokens(spark, scratch):
     assert rows["T3"].amount is None
     kept = {r.transaction_id: r for r in read_csv_with_na(spark, path, schema, na_values=("", "N/A")).collect()}
     assert kept["T1"].merchant_country == "NA"
+
+
+def test_shards_of_like_texts_take_little_room(spark, scratch):
+    texts = spark.range(2000).selectExpr("concat(repeat('the same words ', 50), id) text").coalesce(1)
+    write_arrow_shards(texts, scratch)
+    size = spark.read.format("binaryFile").option("pathGlobFilter", "*.arrow").load(scratch).agg({"length": "sum"}).first()[0]
+    assert size * 5 < 2000 * 750
+    assert read_arrow_shards(spark, scratch).exceptAll(texts).isEmpty()
+
+
+def test_corpora_are_packed_tightly(spark, scratch):
+    texts = spark.range(2000).selectExpr("concat(repeat('the same words ', 50), id) text").coalesce(1)
+    files = spark.read.format("binaryFile").load(write_corpus(texts, scratch)).select("path").collect()
+    assert files and all(".zstd." in row["path"] for row in files)
