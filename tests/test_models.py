@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerprep.ml.classifier import FraudClassifier, UnknownLabelError, fit_classifier, overall_accuracy
+from ledgerprep.operators.parallel import in_parts
 from ledgerprep.plans.training import fit_phases, train_with_checkpoints
 
 LABELS = ("CLEAN", "CARD_TESTING", "MONEY_LAUNDERING_RING")
@@ -81,3 +82,8 @@ def test_checkpoint_resume_matches_uninterrupted_run(spark, scratch):
     a = {r.transaction_id: r.predicted_label for r in whole.classify(df).collect()}
     b = {r.transaction_id: r.predicted_label for r in resumed.classify(df).collect()}
     assert a == b
+
+
+def test_training_rows_are_dealt_into_bounded_parts(spark):
+    assert in_parts(spark.range(1000).coalesce(1), 100).rdd.getNumPartitions() == 10
+    assert in_parts(spark.range(100).coalesce(1), 100).rdd.getNumPartitions() == 1
