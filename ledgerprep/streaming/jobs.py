@@ -30,6 +30,7 @@ from ledgerprep.plans.csv_jobs import warn_of_missing_labels
 from ledgerprep.plans.storage import inference_requests
 from ledgerprep.session import table_path, work_dir
 from ledgerprep.sources import csv_exports
+from ledgerprep.sources.corpus import JSON_LINES_OPTIONS
 from ledgerprep.sources.tables import list_dir, path_exists, read_table
 
 ARRIVALS = "payment_arrivals"
@@ -68,9 +69,9 @@ def run_to_end(stream: DataFrame, sink: Callable, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def append_to_files(stream: DataFrame, out: str, checkpoint: str, fmt: str = "parquet") -> None:
+def append_to_files(stream: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", **options: str) -> None:
     """Append a stream to a file sink (exactly once through the sink's commit log)."""
-    run_to_end(stream, lambda w: w.format(fmt).outputMode("append").option("path", out).start(), checkpoint)
+    run_to_end(stream, lambda w: w.format(fmt).outputMode("append").options(**options).option("path", out).start(), checkpoint)
 
 
 def batches_once(writer: Callable[[DataFrame, str], None], out: str) -> Callable[[DataFrame, int], None]:
@@ -178,7 +179,7 @@ def run_stream_inference_requests(spark: SparkSession, data_dir: str, root: str
     """A serving request per arriving transaction, appended as JSON Lines."""
     out, ckpt = _dirs(spark, "stream-requests", root)
     requests = inference_requests(read_stream(spark, data_dir, PAYMENTS), vocabulary(spark, data_dir))
-    append_to_files(requests, out, ckpt, fmt="json")
+    append_to_files(requests, out, ckpt, fmt="json", **JSON_LINES_OPTIONS)
     schema = "transaction_id string, model string, messages array<struct<role:string,content:string>>, " \
              "max_tokens int, temperature double"
     return spark.read.schema(schema).json(out)

@@ -75,3 +75,13 @@ def test_stream_balance_keeps_positives_and_matches_them(spark, scratch):
     table = spark.read.parquet(f"{data}/card_payments.parquet")
     positives = table.where(F.col("is_fraud") == 1).count()
     assert counts[1] == positives and counts[0] == positives
+
+
+def test_requests_are_packed_and_written_once(spark, scratch):
+    data = _setup(spark, scratch)
+    root = f"{scratch}/requests"
+    jobs.run_stream_inference_requests(spark, data, root)
+    _add_third_file(spark, data)
+    requests = jobs.run_stream_inference_requests(spark, data, root)
+    assert requests.count() == spark.read.parquet(f"{data}/card_payments.parquet").count()
+    assert all(path.endswith(".json.gz") for path in requests.inputFiles())
