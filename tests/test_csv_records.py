@@ -121,3 +121,10 @@ def test_a_model_of_ones_own_answers_each_transaction_once(spark, scratch):
         assert sorted(map(tuple, rows)) == [("T1", f" {word} ", label), ("T2", "2", None)]
     with pytest.raises(Exception, match="the model gave 1 replies to 2 requests"):
         classify_with_own_model(df.coalesce(1), vocab, f"{scratch}/CLEAN/model.txt", lambda path: lambda asked: ["clean"])
+
+
+def test_names_are_looked_up_once_per_file_not_per_record(spark, scratch, capsys):
+    table = read_table_as_text(spark, _write(scratch, one="a,b\n1,2\n", two="b,c,a\n4,5,3\n"))
+    assert sorted(map(tuple, table.select("a", "b", "c").collect())) == [("1", "2", None), ("3", "4", "5")]
+    table.explain()
+    assert "array_position" not in capsys.readouterr().out
