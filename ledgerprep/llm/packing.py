@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +30,8 @@ from ledgerprep.llm.words import as_bytes, slices
 from ledgerprep.sources.tables import read_table
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
+# A plain word: Latin letters, then ASCII marks other than the apostrophe.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 SEQUENCE = 4096
 END_ID = 2
 POOL_TOKENS = 1 << 21     # tokens that wait in a task before sequences are filled from them
@@ -53,49 +56,74 @@ class WordTokens:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         # Words are encoded many at a time, with a token between them that cannot join its neighbours.
-        self.between, token = next((i, t) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.between, token = next((i, t) for i, t in added.items() if t.special)
         self.mark = token.content
+        self.model = self.tokenizer.model
+        self.forms = self._forms([t.content for t in added.values()])
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[bytes, int] = {}      # number of each known word
-        self.edges = np.zeros(1, np.int64)     # its tokens are ids[edges[number]:edges[number + 1]]
-        self.ids = np.zeros(0, np.uint32)
+        self.ids: dict[bytes, bytes] = {}      # the token ids of each known word, 4 bytes each
+        self.pieces: dict[str, bytes] = {}     # and of the pieces that plain words are made of
+
+    def _forms(self, added: list[str]) -> dict[int, str]:
+        """The form in which the tokenizer's model gets each letter and mark of a plain word.
+
+        Empty if the tokenizer does not cut plain words into their letters and their marks.
+        """
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or cutter is None or any(PLAIN.fullmatch(a) for a in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in cutter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        characters = [chr(c) for c in range(33, 256) if PLAIN.fullmatch(chr(c))]
+        forms = {ord(c): "".join(pieces(c)) for c in characters}
+        whole = "".join(sorted(characters, key=lambda c: not c.isalpha()))
+        halves = [half.translate(forms) for half in PLAIN.fullmatch(whole).groups()]
+        return forms if pieces(whole) == halves else {}
+
+    def _piece(self, text: str) -> bytes:
+        """Ids of letters or marks that the model gets in one piece."""
+        form = text.translate(self.forms)
+        found = self.pieces.get(form)
+        if found is None:
+            found = self.pieces[form] = array("I", [t.id for t in self.model.tokenize(form)]).tobytes()
+        return found
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.place) + len(words) > KNOWN_WORDS:
+        new = words - self.ids.keys()
+        if len(self.ids) + len(new) > KNOWN_WORDS:
             self._forget()
-        new = [w for w in words if w not in self.place]
-        marked = [w for w in new if self.mark.encode() in w]
-        plain = [w for w in new if self.mark.encode() not in w]
-        ids, sizes = [self.ids], []
-        for at in range(0, len(plain), 1024):
-            found = self._ids(self.mark.join([w.decode() for w in plain[at:at + 1024]]))
-            marks = np.flatnonzero(found == self.between)
-            sizes.append(np.diff(marks, prepend=-1, append=len(found)) - 1)
-            ids.append(np.delete(found, marks))
-        for word in marked:
-            ids.append(self._ids(word.decode()))
-            sizes.append([len(ids[-1])])
-        if new:
-            self.place.update(zip(plain + marked, range(len(self.place), len(self.place) + len(new)), strict=True))
-            self.ids = np.concatenate(ids)
-            self.edges = np.append(self.edges, self.edges[-1] + np.cumsum(np.concatenate(sizes)))
+            new = words
+        mark, others = self.mark.encode(), []
+        for word in new:
+            plain = PLAIN.fullmatch(word.decode()) if self.forms else None
+            if plain:
+                self.ids[word] = self._piece(plain[1]) + self._piece(plain[2])
+            elif mark in word:
+                self.ids[word] = self._ids(word.decode()).tobytes()
+            else:
+                others.append(word)
+        for at in range(0, len(others), 1024):
+            part = others[at:at + 1024]
+            ids = self._ids(mark.join(part).decode())
+            marks = np.flatnonzero(ids == self.between)
+            ends = np.append(marks, len(ids)).tolist()
+            data = ids.tobytes()
+            for word, start, end in zip(part, [0, *(marks + 1).tolist()], ends, strict=True):
+                self.ids[word] = data[4 * start:4 * end]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text."""
         split = [t.split() for t in texts]
-        words = list(chain.from_iterable(split))
-        self._learn(set(words))
-        numbers = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-        start = self.edges[numbers]
-        sizes = self.edges[numbers + 1] - start
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(start - ends + sizes, sizes) + np.arange(sizes.sum())]
-        return np.split(ids, np.append(0, ends)[np.cumsum([len(s) for s in split])[:-1]])
+        self._learn(set(chain.from_iterable(split)))
+        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.uint32) for words in split]
 
 
 @lru_cache(maxsize=2)

@@ -56,6 +56,17 @@ def test_packed_documents_are_whole_and_unpadded(docs, rows):
         assert ends[-1] <= 512 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_plain_words_take_the_short_way_to_the_same_tokens(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "Plain words, ÉTÉ naïve.. (x) x** *** ... ß× a_b Don't x1 日本 e\u0301t <|endoftext|>"
+    words = packing.WordTokens(path)
+    assert words.encode([text.encode()])[0].tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    whole = packing.WordTokens(path)
+    monkeypatch.setattr(whole, "_ids", None)  # the whole tokenizer is not needed for these
+    plain = "Plain words, ÉTÉ naïve.. x** *** ..."
+    assert whole.encode([plain.encode()])[0].tolist() == words.tokenizer.encode(plain, add_special_tokens=False).ids
+
+
 def test_best_fill_is_the_closest_sum():
     draw = random.Random(4)
     for _ in range(200):
