@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,14 @@ def test_repeats_match_brute_force(docs, texts):
         assert (row[name]["n_words"], row[name]["n_removed"]) == (len(words), len(gone))
 
 
+def test_windows_that_touch_become_one_stretch_of_words():
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("windows", pa.int32())]))
+    runs = pa.array([[(40, 2), (0, 3), (3, 3)], [], [(5, 1)], [(0, 10), (2, 1), (44, 1), (80, 1)]], kind)
+    found = [[(r["first"], r["words"]) for r in text] for text in repeats._joined_runs(runs).to_pylist()]
+    assert found == [[(0, 76)], [], [(5, 35)], [(0, 79), (80, 35)]]
+    assert repeats._joined_runs(runs.slice(0, 0)).to_pylist() == []
+
+
 def test_crowded_prefixes_give_the_same_repeats(docs, monkeypatch):
     def removed():
         cut, name = repeats.cut_repeats(docs)
