@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerprep.llm.words import IS_SPACE, as_bytes, find_words, fresh_name, shingles, slices, stored
+from ledgerprep.llm.words import IS_SPACE, SMALL_SLICE, as_bytes, find_words, fresh_name, shingles, slices, stored
 from ledgerprep.sources.tables import read_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -83,7 +83,7 @@ def _counts_udf():
     kind = pa.struct([(c, pa.int64()) for c in COUNTS])
 
     def count(texts: pa.Array) -> pa.Array:
-        parts = [text_counts(group) for group in slices(as_bytes(texts))]
+        parts = [text_counts(group) for group in slices(as_bytes(texts), SMALL_SLICE)]
         if not parts:
             return pa.array([], kind)
         return pa.StructArray.from_arrays(
