@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerprep.llm.words import ASCII_LOWER, Words, as_bytes, find_words, mix, slices, stored
+from ledgerprep.llm.words import ASCII_LOWER, Words, as_bytes, find_words, mix, slices, stored, without_old_shuffles
 from ledgerprep.sources.tables import read_table
 
 DISCOUNT, PARENT_DISCOUNT = 0.75, 0.7
@@ -51,8 +51,13 @@ def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Place of each wanted value in sorted ``values``, and whether it is there."""
     if not len(values):
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    place = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-    return place, values[place] == wanted
+    # Searching in ascending order stays in the processor's cache, which is several times faster.
+    order = np.argsort(wanted)
+    ascending = wanted[order]
+    near = np.minimum(np.searchsorted(values, ascending), len(values) - 1)
+    place, there = np.empty(len(wanted), np.int64), np.empty(len(wanted), bool)
+    place[order], there[order] = near, values[near] == ascending
+    return place, there
 
 
 def _dishes(own: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +111,7 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, luck
     first = np.minimum(customers, EXACT_CUSTOMERS)
     log_weight = np.log(weight * (first / np.maximum(customers, 1)) ** discount + 1e-300)
     tables, ways = first.astype(float).clip(max=1), _seatings(discount)
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first.astype(np.uint16), kind="stable")   # NumPy sorts short integers fastest
     sizes, starts = np.unique(first[order], return_index=True)
     for c, lo, hi in zip(sizes, starts, np.append(starts, len(order))[1:], strict=True):
         step = max(1, AT_ONCE // max(c, 1))
@@ -216,8 +221,9 @@ def fit_model(texts: DataFrame, text: str = "text") -> tuple[Model, Sizes]:
     def hashes(batches):
         return (tokens(group)[0] for batch in batches for group in slices(as_bytes(batch["text"])))
 
-    words = stored(texts.mapInArrow(lambda batches: _counts(hashes(batches), "word"), "word long, n long")
-                   .groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    with without_old_shuffles(texts.sparkSession):
+        words = stored(texts.mapInArrow(lambda batches: _counts(hashes(batches), "word"), "word long, n long")
+                       .groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     customers, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = _most_frequent(words, OWN_WORDS)
     own = top["word"].to_numpy().view(np.uint64)
@@ -227,8 +233,10 @@ def fit_model(texts: DataFrame, text: str = "text") -> tuple[Model, Sizes]:
     # Every token is followed by another one, so a word has as many customers in its restaurant as it occurs.
     totals = np.append(sizes.rare_customers, totals)
     shared = context.broadcast(own)
-    pairs = stored(texts.mapInArrow(lambda batches: _counts((_dishes(shared.value, w)[1] for w in hashes(batches)), "pair"), "pair long, n long")
-                   .groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
+    with without_old_shuffles(texts.sparkSession):
+        pairs = stored(texts.mapInArrow(lambda batches: _counts((_dishes(shared.value, w)[1] for w in hashes(batches)), "pair"), "pair long, n long")
+                       .groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
+    shared.destroy()
 
     size, sums = len(totals), "dish long, tables double, guests double"
     one, none = F.lit(1.0).alias("tables"), F.lit(0.0).alias("guests")
@@ -250,6 +258,7 @@ def fit_model(texts: DataFrame, text: str = "text") -> tuple[Model, Sizes]:
                 yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(b[at]) for b in both)], names=["dish", "tables", "guests"])
 
         tables, guests = (a + b for a, b in zip(least, _per_dish(pairs.where("n > 1").mapInArrow(seat, sums), size), strict=True))
+        state.destroy()
         spread = PARENT_DISCOUNT * draw.gamma(PARENT_STRENGTH / PARENT_DISCOUNT + above.sum()) / size
         above = draw_tables(guests.astype(np.int64), np.full(size, spread), PARENT_DISCOUNT, draw.random(size))
         left = PARENT_STRENGTH + PARENT_DISCOUNT * above.sum()
@@ -276,12 +285,14 @@ def score_texts(docs: DataFrame, model: Model, sizes: Sizes, key: str = "doc_id"
 
     A probability is the mean of those that the samples predict. Null and empty texts consist of
     their end only. Every row gets a result of its own, also where several have the same ``key``.
-    Frequent words and pairs are at hand in every task; the others are looked up by one join.
+    Frequent words and pairs are at hand in every task; the others are looked up by one join,
+    in a table that leaves the frequent pairs out.
     """
     norm = float(np.log10(sizes.customers + 0.5 * (sizes.vocabulary + 1)))
     rare_norm = float(np.log10(sizes.rare_customers + 0.5 * (sizes.rare_words + 1)))
     top = _most_frequent(model.pairs, FREQUENT_PAIRS).sort_by("pair")
     frequent, n = (top[c].to_numpy() for c in ("pair", "n"))
+    others = model._replace(pairs=model.pairs.where(F.col("n") < int(n.min()))) if len(n) else model
     rooms, chances = (np.stack([s[i] for s in model.samples], axis=1) for i in (3, 4))
     head = docs.sparkSession.sparkContext.broadcast(
         (model.own, model.totals, rooms, chances, frequent, _mass(frequent, n, [s[:3] for s in model.samples])))
@@ -305,23 +316,26 @@ def score_texts(docs: DataFrame, model: Model, sizes: Sizes, key: str = "doc_id"
                 whose = np.concatenate([np.tile(np.arange(size), 4), owner[rare], owner[open_]])
                 keys = np.concatenate([*((kind << 60) | here for kind in (TOKENS, KNOWN, BASE, SCORE)),
                                        (words[rare] | WORD_KEY).view(np.int64), pair[open_]])
-                # Single precision is enough for one token and takes half the room in the shuffle.
+                # Single precision is enough for one token and takes half the room in the shuffle. Only sums name the text.
                 values = np.concatenate([*sums, np.zeros(len(rare)), parent[open_].astype(np.float32)])
-                yield pa.RecordBatch.from_arrays([pa.array(here[whose]), batch["doc"].slice(done, size).take(pa.array(whose)), pa.array(values), pa.array(keys)],
+                doc = batch["doc"].slice(done, size)
+                names = pa.concat_arrays([*[doc] * 4, pa.nulls(len(rare) + len(open_), doc.type)])
+                yield pa.RecordBatch.from_arrays([pa.array(here[whose]), names, pa.array(values), pa.array(keys)],
                                                  names=["row", "doc", "x", "key"])
                 done += size
 
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc"),
                         F.col(text).alias("text")).mapInArrow(score, "row long, doc long, x double, key long")
     rare_words = model.words.select(F.col("word").bitwiseOR(F.lit(-1 << 63)).alias("key"), F.col("n").cast("double").alias("value"))
-    found = parts.join(pair_masses(model).union(rare_words), "key", "left")
+    found = parts.join(pair_masses(others).union(rare_words), "key", "left")
     kind, value, x = F.shiftright("key", 60), F.coalesce("value", F.lit(0.0)), F.col("x")
     word = F.col("key") < 0
 
     def total(of: int, otherwise):
         return F.sum(F.when(kind == of, x).otherwise(otherwise))
 
-    return found.groupBy("row", "doc").agg(
+    return found.groupBy("row").agg(
+        F.max("doc").alias("doc"),
         total(TOKENS, 0.0).cast("long").alias("n_tokens"),
         total(KNOWN, F.when(word & F.col("value").isNotNull(), 1.0).otherwise(0.0)).cast("long").alias("n_known"),
         total(BASE, F.when(word, F.log10(value + 0.5) - norm).otherwise(0.0)).alias("base_score"),

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerprep.llm import (archive, contamination, language, language_model, mixing, near_duplicates, quality, repeats,
                             tokens, url_rules)
+from ledgerprep.llm.words import stored, without_old_shuffles
 from ledgerprep.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, quality string, copy int"
@@ -264,6 +266,21 @@ def test_probabilities_after_each_word_sum_to_one(spark):
     assert np.array(scores[0]) == pytest.approx(np.array(scores[1]))
 
 
+def test_learning_leaves_no_shuffle_files_of_its_tables(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "/shuffle_" in f}
+
+    before = shuffled()
+    with without_old_shuffles(spark):
+        table = stored(spark.range(1000).groupBy("id").count(), "counted")
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 1000
+
+
 def test_tables_follow_their_exact_distribution():
     # Weights of all seatings of four customers, one customer after the other.
     d, weight, ways = 0.75, 1.3, Counter({(1,): 1.0})
