@@ -13,7 +13,8 @@ from ledgerprep.operators.balancing import BalanceError
 from ledgerprep.plans.analysis import classify_with_own_model
 from ledgerprep.plans.csv_jobs import balance_flagged_csv
 from ledgerprep.schemas import TRANSACTION_SCHEMA
-from ledgerprep.sources.csv_exports import as_number
+from ledgerprep.sources import csv_exports, csv_records
+from ledgerprep.sources.csv_exports import as_number, split_lines
 from ledgerprep.sources.csv_files import read_csv_with_na
 from ledgerprep.sources.csv_records import read_table_as_text
 from ledgerprep.sources.csv_types import load_untyped
@@ -128,3 +129,22 @@ def test_names_are_looked_up_once_per_file_not_per_record(spark, scratch, capsys
     assert sorted(map(tuple, table.select("a", "b", "c").collect())) == [("1", "2", None), ("3", "4", "5")]
     table.explain()
     assert "array_position" not in capsys.readouterr().out
+
+
+def test_headers_are_looked_for_once_per_read(spark, scratch, monkeypatch):
+    looks, find = [], csv_exports.headers
+    for module in (csv_exports, csv_records):
+        monkeypatch.setattr(module, "headers", lambda lines: looks.append(1) or find(lines))
+    table = read_table_as_text(spark, _write(scratch, one="a,b\n1,2\n"))
+    assert [tuple(r) for r in table.collect()] == [("1", "2")] and len(looks) == 1
+
+
+def test_lines_with_and_without_quotes_are_cut_alike(spark):
+    lines = ["a,b,c", "1,2,3", ",,", '1,"2,5",3', "1,,3\r", '"",,\r', "1,2", '1,"2,3', "", "\r", "é,\t, x "]
+    df = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines, 1)], "file_name string, line_no int, line string")
+    found = {r["line_no"]: (r["_status"], r["_fields"]) for r in split_lines(df).collect()}
+    assert found.pop(8)[0] == "open_quote"
+    assert found == {
+        2: ("ok", ["1", "2", "3"]), 3: ("ok", ["", "", ""]), 4: ("ok", ["1", '"2,5"', "3"]), 5: ("ok", ["1", "", "3"]),
+        6: ("ok", ['""', "", ""]), 7: ("field_count", ["1", "2"]), 9: ("blank", [""]), 10: ("blank", [""]),
+        11: ("ok", ["é", "\t", " x "])}
